@@ -1,7 +1,9 @@
 """Label forms: Unicode NFC and the canonical spelling of a category label.
 
 Spark has no built-in Unicode normalization, so NFC runs in a vectorised
-pandas UDF.  Callers apply it to distinct labels, not to every row.
+pandas UDF.  Callers apply it to distinct labels, not to every row.  The UDF
+bodies are built inside factories so that they travel to executors by value
+and need no installed copy of this package there.
 """
 
 from __future__ import annotations
@@ -12,27 +14,30 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 
-def _nfc_text(s):
-    return None if s is None else unicodedata.normalize("NFC", s)
+def _nfc_udf():
+    import unicodedata as ud
 
+    def nfc_labels(labels: pd.Series) -> pd.Series:
+        return labels.map(lambda s: ud.normalize("NFC", s), na_action="ignore")
 
-def _canonical_text(s):
-    return None if s is None else unicodedata.normalize("NFC", s).strip().lower()
+    return F.pandas_udf(nfc_labels, "string")
 
 
-@F.pandas_udf("string")
-def nfc(labels: pd.Series) -> pd.Series:
-    """Unicode NFC form of each label."""
-    return labels.map(_nfc_text, na_action="ignore")
+def _canonical_udf():
+    import unicodedata as ud
 
+    def canonical_labels(labels: pd.Series) -> pd.Series:
+        return labels.map(lambda s: ud.normalize("NFC", s).strip().lower(), na_action="ignore")
 
-@F.pandas_udf("string")
-def canonical_label(labels: pd.Series) -> pd.Series:
-    """NFC form, outer white space trimmed, lower-cased."""
-    return labels.map(_canonical_text, na_action="ignore")
+    return F.pandas_udf(canonical_labels, "string")
+
+
+# Unicode NFC form of each label.
+nfc = _nfc_udf()
+# NFC form, outer white space trimmed, lower-cased.
+canonical_label = _canonical_udf()
 
 
 def canonical_python(label: str | None) -> str | None:
     """The same canonical form on the driver, for tests and small lookups."""
-    return _canonical_text(label)
-
+    return None if label is None else unicodedata.normalize("NFC", label).strip().lower()

@@ -28,6 +28,22 @@ ACCURACY = 20_000
 WINDOW_HALF_WIDTH = 4.0 / ACCURACY
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null; keeps one copy of the keys."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, how)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"_r_{k}")))
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def numeric_long(df: DataFrame, value_cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """(groups..., column_name, value) with values parsed to double, missing dropped."""
     schema = {f.name: f.dataType for f in df.schema.fields}
@@ -64,7 +80,7 @@ def exact_medians(
         (F.floor(F.col("n_values") / 2) + 1).alias("_k2"),
     )
     # One row per group: values below the window counted, values inside kept.
-    tagged = long.join(bounds.select(*keys, "_lo", "_hi"), keys, "inner").where(
+    tagged = join_null_safe(long, bounds.select(*keys, "_lo", "_hi"), keys).where(
         F.col("value") <= F.col("_hi")
     )
     inside = tagged.groupBy(
@@ -74,8 +90,7 @@ def exact_medians(
     values = inside.where(F.col("_v").isNotNull())
     w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        values.join(below, keys, "left")
-        .join(bounds.select(*keys, "_k1", "_k2"), keys, "inner")
+        join_null_safe(join_null_safe(values, below, keys, "left"), bounds.select(*keys, "_k1", "_k2"), keys)
         .withColumn("_below", F.coalesce("_below", F.lit(0)))
         .withColumn("_end", F.col("_below") + F.sum("_w").over(w))
         .withColumn("_start", F.col("_end") - F.col("_w"))
@@ -88,7 +103,7 @@ def exact_medians(
         F.max(F.when(hit("_k1"), F.col("_v"))).alias("_v1"),
         F.max(F.when(hit("_k2"), F.col("_v"))).alias("_v2"),
     )
-    out = bounds.join(middle, keys, "left").select(
+    out = join_null_safe(bounds, middle, keys, "left").select(
         *keys,
         F.col("n_values").cast("long").alias("n_values"),
         ((F.col("_v1") + F.col("_v2")) / 2).alias("median"),
