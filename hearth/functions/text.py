@@ -12,6 +12,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _nfc_udf():
@@ -20,7 +21,7 @@ def _nfc_udf():
     def nfc_labels(labels: pd.Series) -> pd.Series:
         return labels.map(lambda s: ud.normalize("NFC", s), na_action="ignore")
 
-    return F.pandas_udf(nfc_labels, "string")
+    return F.pandas_udf(nfc_labels, T.StringType())
 
 
 def _canonical_udf():
@@ -29,7 +30,7 @@ def _canonical_udf():
     def canonical_labels(labels: pd.Series) -> pd.Series:
         return labels.map(lambda s: ud.normalize("NFC", s).strip().lower(), na_action="ignore")
 
-    return F.pandas_udf(canonical_labels, "string")
+    return F.pandas_udf(canonical_labels, T.StringType())
 
 
 # Unicode NFC form of each label.

@@ -115,7 +115,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = T
         F.when(in_t & in_s, p).when(in_t, o).otherwise(n).alias(c)
         for c, p, o, n in zip(cols, post, old, new)
     ]
-    table = joined.select(*merged).unionByName(t_null)
+    table = joined.select(*merged).unionByName(t_null).unionByName(s_null)
     matched = joined.where(in_t & in_s)
     changes = (
         matched.select(*old, F.lit("update_preimage").alias(CHANGE_TYPE))

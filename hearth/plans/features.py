@@ -14,6 +14,7 @@ from hearth.operators.features import (
 )
 from hearth.operators.sampling import sample_exact, split_exact
 from hearth.operators.stats import exact_medians, means, with_all_columns
+from hearth.plans import sql_parts as _sql
 from hearth.session import run_timestamp
 from hearth.sources.catalog import Namespace, replace_table
 from hearth.sources.tables import read_table, records
@@ -171,3 +172,46 @@ def prepare_training_sets(
     out = save_training_sets(spark, labelled, stamp, namespace)
     cols = [c for c in labelled.columns if c not in ("split", "created_at")]
     return out.select(*cols, "split", "created_at")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs return.
+
+PREPROCESS_FEATURES_SQL = _sql.preprocess("SELECT * FROM bronze_houses")
+
+VALIDATE_FEATURE_SPEC_SQL = """
+SELECT spec_name, column_name, role,
+  CASE WHEN column_name IN (SELECT column_name FROM (DESCRIBE bronze_houses)) THEN 'present'
+       WHEN derived_from IN (SELECT column_name FROM (DESCRIBE bronze_houses)) THEN 'derived'
+       ELSE 'missing' END AS status
+FROM feature_roles
+"""
+
+COLUMN_MEDIAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({_sql.number(c)}) AS n_values, median({_sql.number(c)}) AS median FROM bronze_houses"
+    for c in _sql.STATISTIC_COLUMNS
+)
+
+COLUMN_MEAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({_sql.number(c)}) AS n_values, avg({_sql.number(c)}) AS mean FROM bronze_houses"
+    for c in _sql.STATISTIC_COLUMNS
+)
+
+DERIVE_GARAGE_AGE_SQL = f"""
+WITH m AS (SELECT median({_sql.parse('garage_yr_blt')}) AS m FROM bronze_houses)
+SELECT house_id, coalesce({_sql.parse('garage_yr_blt')}, m.m) AS garage_yr_blt_filled,
+       2025 - coalesce({_sql.parse('garage_yr_blt')}, m.m) AS garage_age
+FROM bronze_houses, m
+"""
+
+CATEGORY_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, level, CAST(row_number() OVER (ORDER BY level) - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT {c} AS level FROM bronze_houses WHERE {c} IS NOT NULL)"
+    for c in _sql.CATEGORICAL_V1
+)
+
+SPLIT_SHAPES_SQL = """
+WITH n AS (SELECT count(*) AS n FROM bronze_houses)
+SELECT 'test' AS split, CAST(ceil(0.2 * n) AS BIGINT) AS n_rows, 30 AS n_columns FROM n
+UNION ALL
+SELECT 'train', CAST(n - ceil(0.2 * n) AS BIGINT), 30 FROM n
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearth.operators import changes as C
 from hearth.operators import history as H
 from hearth.operators.features import FeatureSpec, preprocess
+from hearth.plans import sql_parts as _sql
 from hearth.sources.tables import read_table, record_columns
 
 DEFAULT_VERSION = 8
@@ -121,4 +122,109 @@ def changed_columns_per_update(spark: SparkSession, tables_dir: str) -> DataFram
     return H.changed_columns(_history(spark, tables_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs return.
+
+SNAPSHOT_AS_OF_SQL = _sql.snapshot(f"_commit_version <= {DEFAULT_VERSION}")
+
+SNAPSHOT_AT_TIME_SQL = _sql.snapshot("_commit_timestamp <= TIMESTAMPTZ '2025-06-01 00:00:00+00'")
+
+REPLAY_ALL_SNAPSHOTS_SQL = f"""
+WITH v AS (SELECT DISTINCT _commit_version AS v FROM house_history),
+c AS (
+  SELECT v.v, {', '.join('h.' + c for c in _sql.RECORD_COLUMNS)}, sum({_sql.SIGN_SQL.replace('_change_type', 'h._change_type')}) AS n
+  FROM v JOIN house_history h ON h._commit_version <= v.v
+  GROUP BY ALL
+)
+SELECT v AS _commit_version,
+  CAST(coalesce(sum(CASE WHEN n > 0 THEN n ELSE 0 END), 0) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT CASE WHEN n > 0 THEN house_id END) AS BIGINT) AS n_keys,
+  CAST(coalesce(sum(CASE WHEN n > 0 AND house_id IS NULL THEN n ELSE 0 END), 0) AS BIGINT) AS n_null_key_rows
+FROM c GROUP BY v
+"""
+
+DIFF_SNAPSHOTS_SQL = _sql.multiset_changes(_sql.latest_snapshot(), f"SELECT {_sql.COLS} FROM bronze_houses")
+
+RESTORE_VERSION_CHANGES_SQL = _sql.multiset_changes(
+    f"SELECT {_sql.COLS} FROM bronze_houses", _sql.snapshot(f"_commit_version <= {DEFAULT_VERSION}")
+)
+
+OVERWRITE_CHANGE_FEED_SQL = f"""
+SELECT {_sql.COLS}, 'delete' AS _change_type, (SELECT max(_commit_version) + 1 FROM house_history) AS _commit_version
+FROM ({_sql.latest_snapshot()})
+UNION ALL
+SELECT {_sql.COLS}, 'insert', (SELECT max(_commit_version) + 1 FROM house_history) FROM bronze_houses
+"""
+
+CHANGE_ROWS_BETWEEN_VERSIONS_SQL = f"""
+SELECT * FROM house_history WHERE _commit_version BETWEEN {RANGE_START} AND {RANGE_END}
+"""
+
+NET_CHANGES_BETWEEN_VERSIONS_SQL = f"""
+WITH r AS (SELECT * FROM house_history
+           WHERE _commit_version BETWEEN {RANGE_START} AND {RANGE_END} AND house_id IS NOT NULL),
+l AS (SELECT house_id, max(_commit_version) AS v FROM r GROUP BY house_id),
+last AS (SELECT r.* FROM r JOIN l ON r.house_id = l.house_id AND r._commit_version = l.v),
+d AS (SELECT DISTINCT house_id FROM last WHERE _change_type = 'delete')
+SELECT DISTINCT {_sql.COLS}, 'delete' AS net_type, _commit_version FROM last
+WHERE _change_type = 'delete'
+UNION
+SELECT DISTINCT {_sql.COLS}, 'upsert', _commit_version FROM last
+WHERE _change_type IN ('insert', 'update_postimage') AND house_id NOT IN (SELECT house_id FROM d)
+"""
+
+FEATURES_AS_OF_VERSION_SQL = _sql.preprocess(_sql.snapshot(f"_commit_version <= {DEFAULT_VERSION}"))
+
+HISTORY_VERSION_SUMMARY_SQL = """
+SELECT _commit_version, max(_commit_timestamp) AS _commit_timestamp,
+  count(*) FILTER (WHERE _change_type = 'insert') AS inserts,
+  count(*) FILTER (WHERE _change_type = 'update_preimage') AS update_preimages,
+  count(*) FILTER (WHERE _change_type = 'update_postimage') AS update_postimages,
+  count(*) FILTER (WHERE _change_type = 'delete') AS deletes
+FROM house_history GROUP BY _commit_version
+"""
+
+HISTORY_DUPLICATE_VERSIONS_SQL = """
+WITH c AS (SELECT *, count(*) AS n FROM house_history GROUP BY ALL)
+SELECT _commit_version, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows,
+       bool_and(n % 2 = 0) AS all_even
+FROM c GROUP BY _commit_version
+"""
+
+COLUMN_FIRST_SEEN_VERSION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(_commit_version) FILTER (WHERE {c} IS NOT NULL"
+    + (f" AND NOT isnan({c})" if c == "mas_vnr_area" else "")
+    + f") AS first_version, count(*) FILTER (WHERE {c} IS NOT NULL"
+    + (f" AND NOT isnan({c})" if c == "mas_vnr_area" else "")
+    + ") AS n_rows_with_value FROM house_history"
+    for c in _sql.RECORD_COLUMNS
+)
+
+KEY_REVISION_TIMELINE_SQL = """
+SELECT house_id,
+  min(_commit_version) FILTER (WHERE _change_type = 'insert') AS first_insert_version,
+  max(_commit_version) AS last_version,
+  count(DISTINCT _commit_version) FILTER (WHERE _change_type = 'update_postimage') AS update_versions,
+  count(*) AS n_change_rows,
+  coalesce(max(_commit_version) FILTER (WHERE _change_type = 'delete')
+           >= max(_commit_version) FILTER (WHERE _change_type = 'insert'), false) AS deleted
+FROM house_history WHERE house_id IS NOT NULL GROUP BY house_id
+"""
+
+CHANGED_COLUMNS_PER_UPDATE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM house_history WHERE house_id IS NOT NULL),
+k AS (SELECT _commit_version, house_id FROM d GROUP BY ALL
+      HAVING count(*) FILTER (WHERE _change_type = 'update_preimage') = 1
+         AND count(*) FILTER (WHERE _change_type = 'update_postimage') = 1),
+p AS (SELECT k._commit_version, {', '.join(f'a.{c} AS a_{c}, b.{c} AS b_{c}' for c in _sql.RECORD_COLUMNS[1:])}
+      FROM k JOIN d a ON a.house_id = k.house_id AND a._commit_version = k._commit_version
+                        AND a._change_type = 'update_preimage'
+             JOIN d b ON b.house_id = k.house_id AND b._commit_version = k._commit_version
+                        AND b._change_type = 'update_postimage')
+""" + " UNION ALL ".join(
+    f"SELECT _commit_version, '{c}' AS column_name, count(*) AS n_pairs, "
+    f"count(*) FILTER (WHERE a_{c} IS DISTINCT FROM b_{c}"
+    + (f" AND NOT (isnan(a_{c}) AND isnan(b_{c}))" if c == "mas_vnr_area" else "")
+    + f") AS n_changed FROM p GROUP BY _commit_version"
+    for c in _sql.RECORD_COLUMNS[1:]
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearth.operators import landing as L
 from hearth.operators.features import FeatureSpec
 from hearth.operators.merge import distinct_rows, latest_per_key
+from hearth.plans import sql_parts as _sql
 from hearth.session import run_dir
 from hearth.sources.tables import KEY, read_table, record_columns, records
 
@@ -110,3 +111,117 @@ def reconcile_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "bronze_houses"),
         read_table(spark, tables_dir, "house_history"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs return.
+
+LANDING_MANIFEST_RECONCILE_SQL = """
+SELECT coalesce(f.file_id, l.file_id) AS file_id, f.file_id IS NOT NULL AS in_manifest,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS n_rows
+FROM landing_files f FULL OUTER JOIN (SELECT file_id, count(*) AS n FROM landed_houses GROUP BY file_id) l
+  ON f.file_id = l.file_id
+"""
+
+FEED_MONTHLY_VOLUME_SQL = """
+WITH l AS (SELECT file_id, count(*) AS n, count(*) FILTER (WHERE house_id IS NULL) AS z
+           FROM landed_houses GROUP BY file_id)
+SELECT f.feed, date_trunc('month', f.landed_at AT TIME ZONE 'UTC') AS month_start, count(*) AS n_files,
+       CAST(coalesce(sum(l.n), 0) AS BIGINT) AS n_rows, CAST(coalesce(sum(l.z), 0) AS BIGINT) AS n_null_keys
+FROM landing_files f LEFT JOIN l USING (file_id) GROUP BY ALL
+"""
+
+LANDING_FILE_LAG_SQL = """
+SELECT file_id, epoch_us(landed_at) - epoch_us(stamped_at) AS lag_us,
+  count(*) OVER (PARTITION BY file_name) > 1 AS name_clash,
+  CAST(row_number() OVER (ORDER BY landed_at, file_id) AS INTEGER) AS landing_rank,
+  CAST(row_number() OVER (ORDER BY file_name, file_id) AS INTEGER) AS name_rank
+FROM landing_files
+"""
+
+LANDED_FILE_PROFILE_SQL = f"""
+WITH l AS (
+  SELECT file_id, count(*) AS n_lines, count(*) - count(DISTINCT line_no) AS n_repeated_lines,
+    count(DISTINCT house_id) AS n_keys, count(*) FILTER (WHERE house_id IS NULL) AS n_null_keys,
+    count(*) FILTER (WHERE (lot_frontage IS NOT NULL AND lot_frontage NOT IN {_sql.MISSING_SQL} AND NOT coalesce(regexp_full_match(trim(lot_frontage), '{_sql.NUMBER_RE}'), false)) OR (garage_yr_blt IS NOT NULL AND garage_yr_blt NOT IN {_sql.MISSING_SQL} AND NOT coalesce(regexp_full_match(trim(garage_yr_blt), '{_sql.NUMBER_RE}'), false))) AS n_bad_numbers,
+    max(greatest({', '.join(f'length({c})' for c in _sql.TEXT_COLUMNS)})) AS max_text_chars
+  FROM landed_houses GROUP BY file_id)
+SELECT f.file_id, CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines,
+  CAST(coalesce(n_repeated_lines, 0) AS BIGINT) AS n_repeated_lines, CAST(coalesce(n_keys, 0) AS BIGINT) AS n_keys,
+  CAST(coalesce(n_null_keys, 0) AS BIGINT) AS n_null_keys, CAST(coalesce(n_bad_numbers, 0) AS BIGINT) AS n_bad_numbers,
+  CAST(max_text_chars AS INTEGER) AS max_text_chars
+FROM landing_files f LEFT JOIN l USING (file_id)
+"""
+
+STALE_LANDED_ROWS_SQL = """
+WITH r AS (SELECT file_id, row_number() OVER (ORDER BY landed_at, file_id) AS k FROM landing_files),
+l AS (SELECT h.*, r.k FROM landed_houses h JOIN r USING (file_id) WHERE house_id IS NOT NULL)
+SELECT a.file_id, a.line_no, a.house_id, a.recorded_at, s.newest_seen
+FROM l a JOIN LATERAL (SELECT max(b.recorded_at) AS newest_seen FROM l b
+                       WHERE b.house_id = a.house_id AND b.k < a.k) s ON true
+WHERE a.recorded_at < s.newest_seen
+"""
+
+COERCE_NUMERIC_COLUMNS_SQL = f"""
+SELECT file_id, line_no, {_sql.parse('lot_frontage')} AS lot_frontage, {_sql.parse('garage_yr_blt')} AS garage_yr_blt,
+       {_sql.no_nan('mas_vnr_area')} AS mas_vnr_area
+FROM landed_houses
+"""
+
+INFER_LANDED_SCHEMA_SQL = " UNION ALL ".join(
+    f"""SELECT column_name, CASE WHEN other_count > 0 OR number_count = 0 THEN 'string'
+      WHEN integral = number_count THEN 'bigint' ELSE 'double' END AS inferred_type,
+      missing_count, number_count, other_count FROM (
+    SELECT '{c}' AS column_name,
+      count(*) FILTER (WHERE {c} IS NULL OR {c} IN {_sql.MISSING_SQL}) AS missing_count,
+      count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_sql.MISSING_SQL}
+                       AND regexp_full_match(trim({c}), '{_sql.NUMBER_RE}')) AS number_count,
+      count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_sql.MISSING_SQL}
+                       AND NOT regexp_full_match(trim({c}), '{_sql.NUMBER_RE}')) AS other_count,
+      count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_sql.MISSING_SQL}
+                       AND regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL) AS integral
+    FROM landed_houses)"""
+    for c in _sql.TEXT_COLUMNS
+)
+
+QUARANTINE_BAD_LANDED_ROWS_SQL = f"""
+SELECT file_id, line_no, house_id,
+  CASE WHEN house_id IS NULL THEN 'null_key'
+       WHEN (lot_frontage IS NOT NULL AND lot_frontage NOT IN {_sql.MISSING_SQL} AND NOT coalesce(regexp_full_match(trim(lot_frontage), '{_sql.NUMBER_RE}'), false)) OR (garage_yr_blt IS NOT NULL AND garage_yr_blt NOT IN {_sql.MISSING_SQL} AND NOT coalesce(regexp_full_match(trim(garage_yr_blt), '{_sql.NUMBER_RE}'), false)) THEN 'bad_number'
+       WHEN {' OR '.join(f"coalesce(contains({c}, ',') OR contains({c}, '\"'), false)" for c in _sql.TEXT_COLUMNS)} THEN 'broken_line'
+  END AS reason
+FROM landed_houses
+"""
+
+DISTINCT_LANDED_ROWS_SQL = f"SELECT DISTINCT {_sql.COLS} FROM landed_houses"
+
+LATEST_RECORD_PER_HOUSE_SQL = f"""
+SELECT {_sql.COLS}, file_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY house_id
+                               ORDER BY recorded_at DESC, landed_at DESC, file_id DESC, line_no DESC) AS r
+  FROM landed_houses WHERE house_id IS NOT NULL) WHERE r = 1
+"""
+
+CATEGORY_LABEL_VARIANTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, canonical, count(*) AS n_spellings, CAST(sum(n) AS BIGINT) AS n_rows,
+      arg_min(raw, (-n, raw)) AS top_spelling
+    FROM (SELECT {c} AS raw, lower(trim(nfc_normalize({c}))) AS canonical, count(*) AS n
+          FROM landed_houses WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY canonical"""
+    for c in _sql.CATEGORICAL_V1
+)
+
+NEIGHBORHOOD_PRICE_STATS_SQL = """
+SELECT lower(trim(nfc_normalize(neighborhood))) AS neighborhood_key, count(*) AS n_rows,
+  count(DISTINCT house_id) AS n_houses, count(sale_price) AS n_prices, avg(sale_price) AS mean_price,
+  median(CAST(sale_price AS DOUBLE)) AS median_price
+FROM bronze_houses GROUP BY 1
+"""
+
+RECONCILE_KEYS_SQL = """
+WITH l AS (SELECT house_id, max(recorded_at) AS t FROM landed_houses WHERE house_id IS NOT NULL GROUP BY 1),
+b AS (SELECT house_id, max(recorded_at) AS t FROM bronze_houses WHERE house_id IS NOT NULL GROUP BY 1),
+h AS (SELECT DISTINCT house_id FROM house_history WHERE house_id IS NOT NULL),
+k AS (SELECT house_id FROM l UNION SELECT house_id FROM b UNION SELECT house_id FROM h)
+SELECT k.house_id, l.house_id IS NOT NULL AS in_landed, b.house_id IS NOT NULL AS in_bronze,
+       h.house_id IS NOT NULL AS in_history, l.t AS landed_recorded_at, b.t AS bronze_recorded_at
+FROM k LEFT JOIN l USING (house_id) LEFT JOIN b USING (house_id) LEFT JOIN h USING (house_id)
+"""
