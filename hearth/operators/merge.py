@@ -75,21 +75,6 @@ def _types(target: DataFrame, source: DataFrame) -> dict:
     return types
 
 
-def check_unambiguous(target: DataFrame, source: DataFrame, key: str = KEY) -> None:
-    """Raise when one target row would be matched by two source rows."""
-    repeated = (
-        source.where(_c(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-    )
-    clash = repeated.join(target.select(key).where(_c(key).isNotNull()), key, "left_semi")
-    found = clash.limit(5).collect()
-    if found:
-        keys = [r[key] for r in found]
-        raise AmbiguousMatchError(f"several source rows match the target rows with {key} in {keys}")
-
-
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
     """Merge ``source`` into ``target`` on ``key``; see the module docstring."""
     cols = merged_columns(target, source)
@@ -97,17 +82,23 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = T
     source_cols = set(source.columns)
     t = _aligned(target, cols, types)
     s = _aligned(source, cols, types)
-    if check:
-        check_unambiguous(t, s, key)
     t_keyed, t_null = t.where(_c(key).isNotNull()), t.where(_c(key).isNull())
     s_keyed, s_null = s.where(_c(key).isNotNull()), s.where(_c(key).isNull())
+    # Source rows per key, counted on the partitioning the join uses anyway.
+    s_keyed = s_keyed.withColumn("_in_s", F.count(F.lit(1)).over(Window.partitionBy(key)))
     joined = t_keyed.withColumn("_in_t", F.lit(True)).alias("t").join(
-        s_keyed.withColumn("_in_s", F.lit(True)).alias("s"),
+        s_keyed.alias("s"),
         _c(key, "t") == _c(key, "s"),
         "full_outer",
     )
     in_t = F.coalesce(_c("_in_t", "t"), F.lit(False))
-    in_s = F.coalesce(_c("_in_s", "s"), F.lit(False))
+    in_s = _c("_in_s", "s").isNotNull()
+    if check:
+        # A target row matched by two source rows fails the merge as it runs.
+        clash = in_t & (_c("_in_s", "s") > 1)
+        message = F.concat(F.lit("several source rows match the target rows with key "), _c(key, "t").cast("string"))
+        guard = F.when(clash, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+        in_t = in_t & guard
     post = [(_c(c, "s") if c in source_cols else _c(c, "t")).alias(c) for c in cols]
     old = [_c(c, "t").alias(c) for c in cols]
     new = [_c(c, "s").alias(c) for c in cols]

@@ -82,7 +82,7 @@ def run_landing_to_training_sets(
     change_schema = bronze.changes().schema
     append_changes(
         spark,
-        f"{root}/tables/bronze_houses/changes",
+        bronze.changes_path,
         f"{root}/tables/bronze_houses_history",
         f"{root}/checkpoints/bronze_houses_history",
         change_schema,
