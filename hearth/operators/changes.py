@@ -157,7 +157,8 @@ def snapshot_sizes(history: DataFrame, key: str = KEY) -> DataFrame:
     Each distinct row's count only changes at versions with change rows for
     it, so the work is: per (row, version) net change; a running sum per row
     (a window bounded by the number of versions); the resulting change in
-    rows and keys per version; and a running sum over the few versions.
+    rows and keys per version; and a running sum over the versions, which
+    are commits (one row each), not data rows.
     """
     cols = record_columns(history)
     per = history.groupBy(*_cols(cols), F.col(VERSION)).agg(F.sum(change_sign()).alias("_d"))
@@ -178,11 +179,12 @@ def snapshot_sizes(history: DataFrame, key: str = KEY) -> DataFrame:
     )
     versions = history.select(VERSION).distinct()
     events = versions.join(row_events, VERSION, "left").join(key_events, VERSION, "left").fillna(0)
-    # The version table holds one row per commit, so a single ordered window is small.
-    running = Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
-    return events.select(
-        F.col(VERSION).cast("long").alias(VERSION),
-        F.sum("_rows").over(running).cast("long").alias("n_rows"),
-        F.sum("_keys").over(running).cast("long").alias("n_keys"),
-        F.sum("_nulls").over(running).cast("long").alias("n_null_key_rows"),
+    # One row per commit: the running totals are summed on the driver.
+    spark = history.sparkSession
+    rows, n_rows, n_keys, n_nulls = [], 0, 0, 0
+    for r in events.orderBy(VERSION).collect():
+        n_rows, n_keys, n_nulls = n_rows + r["_rows"], n_keys + r["_keys"], n_nulls + r["_nulls"]
+        rows.append((r[VERSION], n_rows, n_keys, n_nulls))
+    return spark.createDataFrame(
+        rows, f"{VERSION} long, n_rows long, n_keys long, n_null_key_rows long"
     )

@@ -18,6 +18,12 @@ Finding the k-th hash without a global sort:
 The result is (row, copies, chosen copies); ``replicate`` turns it back into
 rows.  Copies of one row are interchangeable, so splitting them between the
 two sides is well defined.
+
+Without groups (``allot_total``), the collapsed rows are written once to the
+shared checkpoint folder and the cut is found with two small histograms
+(1024 coarse and 1024 fine buckets) read from that table's hash column only;
+only the rows of the one boundary bucket are then ordered.  No step joins on
+a constant or sorts everything in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.rows import replicate
+from hearth.session import run_dir
 
 BUCKET_SHIFT = 44
 SAMPLE_SALT = "sample"
@@ -89,6 +96,68 @@ def allot(
     return out.select(*[F.col(f"`{c}`") for c in cols], "_m", F.col("_take").cast("long").alias("_take"))
 
 
+COARSE_SHIFT = 54
+FINE_SHIFT = 44
+
+
+def _find_cut(hist: list, need: int) -> tuple[int | None, int]:
+    """(bucket holding the need-th copy, copies still needed from it)."""
+    seen = 0
+    for bucket, count in sorted(hist):
+        if seen + count >= need:
+            return bucket, need - seen
+        seen += count
+    return None, 0
+
+
+def allot_total(
+    df: DataFrame, quota: Callable[[int], int], seed: int, salt: str, work_dir: str
+) -> DataFrame:
+    """Choose exactly ``quota(n)`` of the n rows of ``df``.
+
+    Returns distinct rows with ``_m`` (copies) and ``_take`` (chosen copies).
+    ``quota`` may raise to reject n.
+    """
+    spark = df.sparkSession
+    cols = list(df.columns)
+    d = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_m"))
+    d = d.withColumn("_h", F.xxhash64(F.lit(salt), F.lit(int(seed)), *[F.col(f"`{c}`") for c in cols]))
+    d.write.parquet(work_dir)
+    d = spark.read.parquet(work_dir)
+    n = d.agg(F.sum("_m")).first()[0] or 0
+    k = quota(int(n))
+    if k <= 0:
+        return d.select(*cols, "_m", F.lit(0).cast("long").alias("_take"))
+    coarse = F.shiftright("_h", COARSE_SHIFT)
+    fine = F.shiftright("_h", FINE_SHIFT)
+    hist = d.groupBy(coarse.alias("b")).agg(F.sum("_m").alias("n")).collect()
+    c_cut, need = _find_cut([(r["b"], r["n"]) for r in hist], k)
+    if c_cut is None:
+        return d.select(*cols, "_m", F.col("_m").alias("_take"))
+    hist = d.where(coarse == c_cut).groupBy(fine.alias("b")).agg(F.sum("_m").alias("n")).collect()
+    f_cut, need = _find_cut([(r["b"], r["n"]) for r in hist], need)
+    rest = d.where(fine != f_cut).select(
+        *cols, "_m", F.when(fine < f_cut, F.col("_m")).otherwise(F.lit(0).cast("long")).alias("_take")
+    )
+    # The boundary bucket holds about n / 2**20 distinct rows.
+    in_cut = Window.partitionBy("_b").orderBy("_h", *[F.col(f"`{c}`") for c in cols]).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    edge = (
+        d.where(fine == f_cut)
+        .withColumn("_b", fine)
+        .withColumn("_end", F.sum("_m").over(in_cut))
+        .select(
+            *cols,
+            "_m",
+            F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(need) - F.col("_end") + F.col("_m")))
+            .cast("long")
+            .alias("_take"),
+        )
+    )
+    return rest.unionByName(edge)
+
+
 def sample_size(fraction: float, n: int) -> int:
     """round-half-to-even(fraction * n), the product in double precision."""
     return int(round(float(fraction) * n))
@@ -109,6 +178,11 @@ def sample_exact(df: DataFrame, fraction: float, seed: int = 42, group_cols: Seq
     """Exactly round-half-to-even(fraction * n) rows per group, without replacement."""
     if not 0.0 <= float(fraction) <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction!r}")
+    if not group_cols:
+        chosen = allot_total(
+            df, lambda n: sample_size(fraction, n), seed, SAMPLE_SALT, run_dir(df.sparkSession, "sample")
+        )
+        return replicate(chosen.drop("_m"), "_take")
 
     def quota(n: Column) -> Column:
         return F.bround(F.lit(float(fraction)) * n, 0)
@@ -125,11 +199,13 @@ def split_exact(
     Fails when either side would be empty.  The labels depend only on the
     rows and the seed, never on partitioning or row order.
     """
-    n = df.count()
-    k = test_rows(test_size, n)
-    if k <= 0 or k >= n:
-        raise ValueError(f"split of {n} rows with test_size={test_size!r} leaves a side empty")
-    chosen = allot(df, lambda _n: F.lit(k), seed, SPLIT_SALT)
+    def quota(n: int) -> int:
+        k = test_rows(test_size, n)
+        if k <= 0 or k >= n:
+            raise ValueError(f"split of {n} rows with test_size={test_size!r} leaves a side empty")
+        return k
+
+    chosen = allot_total(df, quota, seed, SPLIT_SALT, run_dir(df.sparkSession, "split"))
     test = replicate(chosen.drop("_m"), "_take").withColumn(label, F.lit("test"))
     train = replicate(
         chosen.withColumn("_rest", F.col("_m") - F.col("_take")).drop("_m", "_take"), "_rest"

@@ -63,6 +63,8 @@ def exact_medians(
     Returns (groups..., column_name, n_values, median).  Missing values (null
     and NaN, unparseable text) are ignored; groups are null-safe.
     """
+    if not group_cols:
+        return _global_medians(df, value_cols)
     keys = [*group_cols, "column_name"]
     long = numeric_long(df, value_cols, group_cols)
     lo_q, hi_q = 0.5 - WINDOW_HALF_WIDTH, 0.5 + WINDOW_HALF_WIDTH
@@ -111,6 +113,51 @@ def exact_medians(
     return out
 
 
+def _global_medians(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """Medians without groups: the per-column bounds (one row per column) become
+    literal maps, so no step joins; the final window runs per column over the
+    few values inside each column's rank window."""
+    spark = df.sparkSession
+    long = numeric_long(df, value_cols)
+    lo_q, hi_q = 0.5 - WINDOW_HALF_WIDTH, 0.5 + WINDOW_HALF_WIDTH
+    rows = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", F.array(F.lit(lo_q), F.lit(hi_q)), ACCURACY).alias("q"),
+    ).collect()
+    if not rows:
+        return spark.createDataFrame([], "column_name string, n_values long, median double")
+    info = {r["column_name"]: (r["n"], r["q"][0], r["q"][1]) for r in rows}
+
+    def lookup(i: int):
+        pairs = []
+        for name, v in info.items():
+            pairs += [F.lit(name), F.lit(v[i])]
+        return F.element_at(F.create_map(*pairs), F.col("column_name"))
+
+    n, lo, hi = lookup(0), lookup(1), lookup(2)
+    k1, k2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    inside = long.where(F.col("value") <= hi).groupBy(
+        "column_name", F.when(F.col("value") >= lo, F.col("value")).alias("_v")
+    ).agg(F.count(F.lit(1)).alias("_w"))
+    per_column = Window.partitionBy("column_name")
+    running = per_column.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_end", F.sum("_w").over(running)).withColumn("_start", F.col("_end") - F.col("_w"))
+    ranked = ranked.where(F.col("_v").isNotNull())
+
+    def hit(k):
+        return (F.col("_start") < k) & (k <= F.col("_end"))
+
+    middle = ranked.groupBy("column_name").agg(
+        F.max(F.when(hit(k1), F.col("_v"))).alias("_v1"),
+        F.max(F.when(hit(k2), F.col("_v"))).alias("_v2"),
+    )
+    return middle.select(
+        "column_name",
+        n.cast("long").alias("n_values"),
+        ((F.col("_v1") + F.col("_v2")) / 2).alias("median"),
+    )
+
+
 def check_medians(medians: DataFrame) -> DataFrame:
     """Fail when a median could not be located (the rank window missed it)."""
     lost = medians.where((F.col("n_values") > 0) & F.col("median").isNull())
