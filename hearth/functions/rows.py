@@ -67,3 +67,28 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
         )
     )
     return small.unionByName(big).drop("_copy")
+
+
+def global_rank(df: DataFrame, order_cols: Sequence[str], name: str, work_dir: str) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row by ``order_cols`` (unique keys).
+
+    A range-partitioned sort spreads the rows over many tasks; it is written
+    once to ``work_dir`` so every later read sees the same partitions, the
+    rows per partition (one small row each) give each partition's offset, and
+    a row's rank is its partition's offset plus its position inside it.  No
+    step gathers the rows into one task.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ).write.parquet(work_dir)
+    tagged = spark.read.parquet(work_dir)
+    sizes = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, seen = [], 0
+    for pid, n in sizes:
+        offsets += [F.lit(pid), F.lit(seen)]
+        seen += n
+    start = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    return tagged.withColumn(name, (start + F.col("_pos") + 1).cast("long")).drop("_pid", "_pos")
