@@ -97,6 +97,16 @@ def features_as_of_version(
     return preprocess(rows, spec)
 
 
+def sale_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every update that changed a house's sale price: old and new price per version.
+
+    Built from update pre-image and post-image pairs (identical change rows
+    once; keys with exactly one pair in a version), the price history a
+    pricing analyst reads next to the features.
+    """
+    return H.price_changes(_history(spark, tables_dir))
+
+
 def history_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit time and change-row counts per version."""
     return H.version_summary(_history(spark, tables_dir))
@@ -228,3 +238,18 @@ p AS (SELECT k._commit_version, {', '.join(f'a.{c} AS a_{c}, b.{c} AS b_{c}' for
     + f") AS n_changed FROM p GROUP BY _commit_version"
     for c in _sql.RECORD_COLUMNS[1:]
 )
+
+SALE_PRICE_REVISIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM house_history WHERE house_id IS NOT NULL),
+k AS (SELECT _commit_version, house_id FROM d GROUP BY ALL
+      HAVING count(*) FILTER (WHERE _change_type = 'update_preimage') = 1
+         AND count(*) FILTER (WHERE _change_type = 'update_postimage') = 1)
+SELECT k.house_id, k._commit_version, a.sale_price AS old_price, b.sale_price AS new_price,
+       CAST(b.sale_price - a.sale_price AS BIGINT) AS change,
+       (b.sale_price - a.sale_price) / a.sale_price AS relative_change
+FROM k JOIN d a ON a.house_id = k.house_id AND a._commit_version = k._commit_version
+                   AND a._change_type = 'update_preimage'
+       JOIN d b ON b.house_id = k.house_id AND b._commit_version = k._commit_version
+                   AND b._change_type = 'update_postimage'
+WHERE a.sale_price IS DISTINCT FROM b.sale_price
+"""

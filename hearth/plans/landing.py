@@ -82,6 +82,23 @@ def quarantine_bad_landed_rows(spark: SparkSession, tables_dir: str, write: bool
     return back.select("file_id", "line_no", KEY, "reason")
 
 
+def landing_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows that would be quarantined, by reason, and the share of the file.
+
+    Meant to stop a bad batch before it is loaded: one aggregate pass over the
+    landed rows, no row leaves the executors.
+    """
+    landed = _landed(spark, tables_dir)
+    classified = landed.select("file_id", L.quarantine_reason(landed).alias("reason"))
+    per_file = classified.groupBy("file_id").agg(F.count(F.lit(1)).alias("_lines"))
+    bad = classified.where(F.col("reason").isNotNull()).groupBy("file_id", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows")
+    )
+    return bad.join(per_file, "file_id").select(
+        "file_id", "reason", "n_rows", (F.col("n_rows") / F.col("_lines")).alias("share_of_file")
+    )
+
+
 def distinct_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed rows with identical record rows kept once."""
     return distinct_rows(records(_landed(spark, tables_dir)))
@@ -225,3 +242,10 @@ SELECT k.house_id, l.house_id IS NOT NULL AS in_landed, b.house_id IS NOT NULL A
        h.house_id IS NOT NULL AS in_history, l.t AS landed_recorded_at, b.t AS bronze_recorded_at
 FROM k LEFT JOIN l USING (house_id) LEFT JOIN b USING (house_id) LEFT JOIN h USING (house_id)
 """
+
+LANDING_QUARANTINE_SUMMARY_SQL = f"""
+WITH c AS ({QUARANTINE_BAD_LANDED_ROWS_SQL}),
+t AS (SELECT file_id, count(*) AS lines FROM landed_houses GROUP BY file_id)
+SELECT c.file_id, reason, count(*) AS n_rows, count(*) / any_value(t.lines) AS share_of_file
+FROM c JOIN t USING (file_id) WHERE reason IS NOT NULL GROUP BY c.file_id, reason
+"""
