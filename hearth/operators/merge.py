@@ -75,8 +75,19 @@ def _types(target: DataFrame, source: DataFrame) -> dict:
     return types
 
 
+# Source batches with at most this many distinct keys have their keys
+# broadcast, so the target table is filtered in place instead of shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
-    """Merge ``source`` into ``target`` on ``key``; see the module docstring."""
+    """Merge ``source`` into ``target`` on ``key``; see the module docstring.
+
+    The target is split by the source's keys with a semi and an anti join;
+    when the source has few keys (counted first) they are broadcast, so a
+    small batch merged into a large table never shuffles the table.  Only
+    the matched target rows meet the source rows in a join.
+    """
     cols = merged_columns(target, source)
     types = _types(target, source)
     source_cols = set(source.columns)
@@ -84,35 +95,30 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = T
     s = _aligned(source, cols, types)
     t_keyed, t_null = t.where(_c(key).isNotNull()), t.where(_c(key).isNull())
     s_keyed, s_null = s.where(_c(key).isNotNull()), s.where(_c(key).isNull())
-    # Source rows per key, counted on the partitioning the join uses anyway.
-    s_keyed = s_keyed.withColumn("_in_s", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    joined = t_keyed.withColumn("_in_t", F.lit(True)).alias("t").join(
-        s_keyed.alias("s"),
-        _c(key, "t") == _c(key, "s"),
-        "full_outer",
-    )
-    in_t = F.coalesce(_c("_in_t", "t"), F.lit(False))
-    in_s = _c("_in_s", "s").isNotNull()
+    s_keys = s_keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n_src"))
+    if s_keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        s_keys = F.broadcast(s_keys)
+    untouched = t_keyed.join(s_keys.select(key), key, "left_anti")
+    matched_t = t_keyed.join(s_keys, key, "inner")
+    pairs = matched_t.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
+    key_value = _c(key, "t")
     if check:
-        # A target row matched by two source rows fails the merge as it runs.
-        clash = in_t & (_c("_in_s", "s") > 1)
-        message = F.concat(F.lit("several source rows match the target rows with key "), _c(key, "t").cast("string"))
-        guard = F.when(clash, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
-        in_t = in_t & guard
-    post = [(_c(c, "s") if c in source_cols else _c(c, "t")).alias(c) for c in cols]
-    old = [_c(c, "t").alias(c) for c in cols]
-    new = [_c(c, "s").alias(c) for c in cols]
-    merged = [
-        F.when(in_t & in_s, p).when(in_t, o).otherwise(n).alias(c)
-        for c, p, o, n in zip(cols, post, old, new)
+        # A target row matched by two source rows fails the merge as it runs;
+        # the test sits in the projection of matched pairs, which no
+        # optimisation moves below the join.
+        message = F.concat(F.lit("several source rows match the target rows with key "), key_value.cast("string"))
+        key_value = F.when(_c("_n_src", "t") > 1, F.raise_error(message).cast(types[key])).otherwise(key_value)
+    post = [
+        (key_value if c == key else _c(c, "s") if c in source_cols else _c(c, "t")).alias(c) for c in cols
     ]
-    table = joined.select(*merged).unionByName(t_null).unionByName(s_null)
-    matched = joined.where(in_t & in_s)
+    old = [(key_value if c == key else _c(c, "t")).alias(c) for c in cols]
+    matched_keys = matched_t.select(key).distinct()
+    inserts = s_keyed.join(matched_keys, key, "left_anti").unionByName(s_null)
+    table = untouched.unionByName(pairs.select(*post)).unionByName(inserts).unionByName(t_null)
     changes = (
-        matched.select(*old, F.lit("update_preimage").alias(CHANGE_TYPE))
-        .unionByName(matched.select(*post, F.lit("update_postimage").alias(CHANGE_TYPE)))
-        .unionByName(joined.where(~in_t).select(*new, F.lit("insert").alias(CHANGE_TYPE)))
-        .unionByName(s_null.withColumn(CHANGE_TYPE, F.lit("insert")))
+        pairs.select(*old, F.lit("update_preimage").alias(CHANGE_TYPE))
+        .unionByName(pairs.select(*post, F.lit("update_postimage").alias(CHANGE_TYPE)))
+        .unionByName(inserts.withColumn(CHANGE_TYPE, F.lit("insert")))
     )
     return MergeResult(table, changes)
 
@@ -173,6 +179,8 @@ def replay_loads(
         .withColumn("_prev_v", F.lag(VERSION).over(ordered))
         .withColumn("_prev_row", F.lag("_row").over(ordered))
     )
+    # A later batch with two different rows for a key already in the table
+    # would match one table row twice: the replay fails before it writes.
     clash = kv.where((F.col(VERSION) > F.col("_first")) & (F.col("_c") > 1)).select(key, VERSION)
     found = clash.limit(5).collect()
     if found:
