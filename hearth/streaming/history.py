@@ -21,12 +21,17 @@ def append_changes(
     checkpoint_dir: str,
     schema: T.StructType,
     file_glob: str | None = None,
+    partitioned: bool = False,
 ) -> int:
     """Copy all change rows not yet copied from ``changes_dir`` to ``history_dir``.
 
-    Returns the number of micro-batches run.  Stream errors are raised.
+    ``partitioned`` reads ``column=value`` folders as columns (for change rows
+    written partitioned by version); otherwise every file below the folder is
+    read.  Returns the number of micro-batches run.  Stream errors are raised.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema)
+    if not partitioned:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     changes = reader.parquet(changes_dir)

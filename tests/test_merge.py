@@ -135,3 +135,15 @@ def test_replay_equals_sequential_loads_on_landed_files(spark, sf0001):
     counts = Counter((r["_commit_version"], r["_change_type"]) for r in res.changes.collect())
     for v in versions:
         assert counts[(v, "update_preimage")] == counts[(v, "update_postimage")]
+
+
+def test_recorded_loads_keep_every_change_row(spark, sf0001):
+    from hearth.plans.keyed import bronze_change_feed, load_bronze_batches
+
+    res = replay_loads(landed_batches(spark, sf0001))
+    history = bronze_change_feed(spark, sf0001)
+    cols = [c for c in history.columns if c != "_commit_timestamp"]
+    assert bag(history, cols) == bag(res.changes, cols)
+    assert dict(history.dtypes)["_commit_version"] == "bigint"
+    table = load_bronze_batches(spark, sf0001)
+    assert bag(table) == bag(res.table)
