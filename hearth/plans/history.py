@@ -13,7 +13,7 @@ from hearth.plans import sql_parts as _sql
 from hearth.sources.tables import read_table, record_columns
 
 DEFAULT_VERSION = 8
-DEFAULT_TIME = _dt.datetime(2025, 6, 1, 0, 0, 0)
+DEFAULT_TIME = _dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 RANGE_START, RANGE_END = 3, 7
 
 

@@ -35,4 +35,4 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def run_timestamp() -> _dt.datetime:
     """One UTC instant per run, shared by every table a job writes."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)

@@ -86,7 +86,7 @@ def replace_table(
     changes = changes_path(spark, ns, name)
     previous = last_change_version(spark, changes)
     version = 0 if previous is None else previous + 1
-    stamp = commit_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = commit_time or _dt.datetime.now(_dt.timezone.utc)
     feed = new_rows.withColumn("_change_type", F.lit("insert"))
     if spark.catalog.tableExists(fq):
         old_rows = spark.table(fq)
