@@ -215,3 +215,38 @@ SELECT 'test' AS split, CAST(ceil(0.2 * n) AS BIGINT) AS n_rows, 30 AS n_columns
 UNION ALL
 SELECT 'train', CAST(n - ceil(0.2 * n) AS BIGINT), 30 FROM n
 """
+
+_FEATURES = [*_sql.CATEGORICAL_V1, "lot_frontage", "lot_area", "overall_qual", "overall_cond", "year_built",
+             "year_remod_add", "mas_vnr_area", "total_bsmt_sf", "gr_liv_area", "garage_cars", "sale_price", "house_id"]
+_LOT = _sql.parse("lot_frontage")
+_AREA = _sql.no_nan("mas_vnr_area")
+_PREPARED_VALUE = {
+    "mas_vnr_type": "coalesce(mas_vnr_type, 'None')",
+    "lot_frontage": f"coalesce({_LOT}, m.mean)",
+    "mas_vnr_area": f"coalesce({_AREA}, 0.0)",
+    "house_id": "CAST(house_id AS VARCHAR)",
+}
+_FILLS = {
+    "mas_vnr_type": ("mas_vnr_type IS NULL", "p_mas_vnr_type = 'None'"),
+    "lot_frontage": ("raw_lot IS NULL AND p_lot_frontage IS NOT NULL", "p_lot_frontage = mean"),
+    "mas_vnr_area": ("raw_area IS NULL", "p_mas_vnr_area = 0"),
+}
+
+
+def _quality_row(c: str) -> str:
+    filled, equal = _FILLS.get(c, (None, None))
+    filled_sql = f"count(*) FILTER (WHERE {filled})" if filled else "0"
+    equal_sql = f"count(*) FILTER (WHERE {equal})" if equal else "NULL"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE p_{c} IS NULL) AS null_count, "
+        f"CAST({filled_sql} AS BIGINT) AS filled_count, CAST({equal_sql} AS BIGINT) AS fill_value_rows FROM j"
+    )
+
+
+QUALITY_COUNTS_SQL = (
+    f"WITH m AS (SELECT avg({_LOT}) AS mean FROM bronze_houses), "
+    f"j AS (SELECT m.mean, mas_vnr_type, {_LOT} AS raw_lot, {_AREA} AS raw_area, "
+    + ", ".join(f"{_PREPARED_VALUE.get(c, c)} AS p_{c}" for c in _FEATURES)
+    + " FROM bronze_houses, m) "
+    + " UNION ALL ".join(_quality_row(c) for c in _FEATURES)
+)
