@@ -40,9 +40,13 @@ def signed_counts(
     return weighted.groupBy(*[F.col(c) for c in cols]).agg(F.sum(name).alias(name))
 
 
-def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+def replicate(
+    df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK, index_col: str | None = None
+) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count of 0 or less vanish).
 
+    With ``index_col``, each copy also carries its 1-based copy number.
+
     Counts up to ``chunk`` expand in place.  Larger counts are first cut into
     chunk rows, which are hash-partitioned on (chunk index, row) so that a
     hot row expands in many tasks rather than one.
@@ -58,6 +62,7 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
         .repartition("_chunk", *cols)
         .select(
             *cols,
+            "_chunk",
             F.explode(
                 F.sequence(
                     F.lit(1),
@@ -66,7 +71,10 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
             ).alias("_copy"),
         )
     )
-    return small.unionByName(big).drop("_copy")
+    if index_col:
+        big = big.withColumn("_copy", F.col("_copy") + F.col("_chunk") * chunk)
+    out = small.unionByName(big.drop("_chunk"))
+    return out.withColumnRenamed("_copy", index_col) if index_col else out.drop("_copy")
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[str], name: str, work_dir: str) -> DataFrame:

@@ -206,8 +206,6 @@ def split_exact(
         return k
 
     chosen = allot_total(df, quota, seed, SPLIT_SALT, run_dir(df.sparkSession, "split"))
-    test = replicate(chosen.drop("_m"), "_take").withColumn(label, F.lit("test"))
-    train = replicate(
-        chosen.withColumn("_rest", F.col("_m") - F.col("_take")).drop("_m", "_take"), "_rest"
-    ).withColumn(label, F.lit("train"))
-    return train.unionByName(test)
+    copies = replicate(chosen, "_m", index_col="_copy")
+    labelled = copies.withColumn(label, F.when(F.col("_copy") <= F.col("_take"), "test").otherwise("train"))
+    return labelled.drop("_copy", "_take")

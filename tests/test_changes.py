@@ -65,3 +65,14 @@ def test_replicate_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 250_003), ("b", 2), ("c", 0)], "k string, n long")
     out = replicate(df, "n", chunk=100_000)
     assert {r["k"]: r["count"] for r in out.groupBy("k").count().collect()} == {"a": 250_003, "b": 2}
+
+
+def test_replicate_numbers_copies(spark):
+    from hearth.functions.rows import replicate
+
+    df = spark.createDataFrame([("a", 100_005), ("b", 3)], "k string, n long")
+    out = replicate(df, "n", chunk=100_000, index_col="i")
+    got = {r["k"]: (r["c"], r["lo"], r["hi"], r["d"]) for r in out.groupBy("k").agg(
+        F.count("*").alias("c"), F.min("i").alias("lo"), F.max("i").alias("hi"), F.count_distinct("i").alias("d")
+    ).collect()}
+    assert got == {"a": (100_005, 1, 100_005, 100_005), "b": (3, 1, 3, 3)}
