@@ -147,7 +147,11 @@ def latest_per_key(
 
 
 def replay_loads(
-    rows: DataFrame, version_col: str = VERSION, time_col: str = TIMESTAMP, key: str = KEY
+    rows: DataFrame,
+    version_col: str = VERSION,
+    time_col: str = TIMESTAMP,
+    key: str = KEY,
+    work_dir: str | None = None,
 ) -> MergeResult:
     """Final table and change rows of loading batches 0, 1, 2, ... in order.
 
@@ -158,7 +162,9 @@ def replay_loads(
     its rows; every later batch holding the key updates all of the key's
     rows to its one row (two different rows there is an ambiguous match).
     Windows run per key over that key's batches, whose number is bounded by
-    the number of batches; null keys never enter a window.
+    the number of batches; null keys never enter a window.  With
+    ``work_dir`` (a shared folder) the per-key rows are written there once,
+    so the check, the table and the change rows do not recompute them.
     """
     cols = [c for c in rows.columns if c not in (version_col, time_col)]
     batches = rows.select(*[_c(c) for c in cols], _c(version_col).cast("long").alias(VERSION),
@@ -170,6 +176,9 @@ def replay_loads(
     keyed = keyed.withColumn("_first", F.min(VERSION).over(per_key)).withColumn(
         "_last", F.max(VERSION).over(per_key)
     )
+    if work_dir is not None:
+        keyed.write.parquet(f"{work_dir}/keyed")
+        keyed = rows.sparkSession.read.parquet(f"{work_dir}/keyed")
     row = F.struct(*[_c(c) for c in cols])
     kv = keyed.groupBy(key, VERSION, TIMESTAMP, "_first", "_last").agg(
         F.count(F.lit(1)).alias("_c"), F.max(row).alias("_row")
