@@ -57,7 +57,8 @@ def land_extracts(
     kept = nulls_for_missing_tokens(kept, cols)
     kept.write.parquet(work_dir)
     kept = spark.read.parquet(work_dir)
-    write_csv(kept.select(*cols, "file_name"), landing_dir, partition_by=["file_name"])
+    # New batch folders are added next to earlier ones; nothing is replaced.
+    write_csv(kept.select(*cols, "file_name"), landing_dir, partition_by=["file_name"], mode="append")
     return kept.select("extract_id", "line_no", "house_id", "file_name")
 
 

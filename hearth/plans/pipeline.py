@@ -17,6 +17,7 @@ Catalog, schema and volume name the storage, as job parameters.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,8 @@ def run_landing_to_training_sets(
     extracts = read_table(spark, tables_dir, "provider_rows")
     schema = extracts.select(*record_columns(extracts)).schema
 
-    kept = land_extracts(extracts, landing, f"{root}/work/kept_{stamp}", config.fraction, config.seed, run_time)
+    work = f"{root}/work/kept_{stamp}_{uuid.uuid4().hex[:8]}"
+    kept = land_extracts(extracts, landing, work, config.fraction, config.seed, run_time)
     names = [r["file_name"] for r in kept.select("file_name").distinct().orderBy("file_name").collect()]
 
     bronze = KeyedTable(spark, f"{root}/tables/bronze_houses")

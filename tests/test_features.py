@@ -11,6 +11,7 @@ def spec(rows):
     return FeatureSpec.from_rows("t", rows)
 
 
+# A made-up spec with odd column names (a leading digit, a dot).
 BASE = [
     {"column_name": "k", "role": "key", "output_order": 3},
     {"column_name": "y", "role": "target", "output_order": 2},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearth.operators.merge import AmbiguousMatchError, insert_new_keys, replay_loads, upsert
 from hearth.plans.keyed import landed_batches
 
+# Rows in these tests are made up: small keys, prices and notes.
 SCHEMA = "house_id long, price long, note string"
 
 

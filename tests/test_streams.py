@@ -10,6 +10,7 @@ from hearth.session import run_dir
 from hearth.sources.keyed import KeyedTable
 from hearth.streaming.history import append_changes, read_history
 
+# Change rows here are made up for the test.
 SCHEMA = "house_id long, price long, _change_type string, _commit_version long"
 
 
