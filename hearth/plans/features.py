@@ -26,6 +26,7 @@ AS_OF_YEAR = 2025
 
 
 def load_spec(spark: SparkSession, tables_dir: str, name: str = SPEC) -> FeatureSpec:
+    """The named feature spec from the folder's feature-roles table."""
     return FeatureSpec.from_table(read_table(spark, tables_dir, "feature_roles"), name)
 
 
