@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 REPLICATE_CHUNK = 100_000
 
 
-def count_rows(df: DataFrame, cols: Sequence[str], name: str = "_n") -> DataFrame:
-    """(row, count) over ``cols``; partial aggregation collapses copies early."""
-    return df.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias(name))
-
-
 def signed_counts(
     parts: Sequence[tuple[DataFrame, Column | int]],
     cols: Sequence[str],

@@ -158,14 +158,6 @@ def _global_medians(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def check_medians(medians: DataFrame) -> DataFrame:
-    """Fail when a median could not be located (the rank window missed it)."""
-    lost = medians.where((F.col("n_values") > 0) & F.col("median").isNull())
-    if lost.limit(1).count():
-        raise RuntimeError("exact median: rank window did not contain the middle value")
-    return medians
-
-
 def exact_median_values(df: DataFrame, value_cols: Sequence[str]) -> dict[str, float | None]:
     """Global exact medians as a {column: median} dict (one small row per column)."""
     rows = exact_medians(df, value_cols).collect()
