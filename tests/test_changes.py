@@ -76,3 +76,14 @@ def test_replicate_numbers_copies(spark):
         F.count("*").alias("c"), F.min("i").alias("lo"), F.max("i").alias("hi"), F.count_distinct("i").alias("d")
     ).collect()}
     assert got == {"a": (100_005, 1, 100_005, 100_005), "b": (3, 1, 3, 3)}
+
+
+def test_global_rank_matches_a_sort(spark):
+    from hearth.functions.rows import global_rank
+    from hearth.session import run_dir
+
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    ranked = global_rank(df, ["g", "k"], "r", run_dir(spark, "test_rank"))
+    got = [(r["g"], r["k"]) for r in ranked.orderBy("r").collect()]
+    assert got == sorted((r["g"], r["k"]) for r in df.collect())
+    assert [r["r"] for r in ranked.orderBy("r").collect()] == list(range(1, 5001))
