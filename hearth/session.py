@@ -36,3 +36,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """One UTC instant per run, shared by every table a job writes."""
     return _dt.datetime.now(_dt.timezone.utc)
+
+
+def bound_text_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand texts to Python in batches of at most ``size`` from now on, however long they are.
+
+    Spark's own bound is a number of rows, and 10,000 long documents don't fit into a Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
