@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import bpe, contamination, lines, simhash, toxicity
-from hearth.session import run_dir
+from hearth.session import bound_text_batches, run_dir
 from hearth.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
+    bound_text_batches(spark)
     model = toxicity.fit_labels(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.score(F.col("text"), model) < toxicity.TOXIC)
 
@@ -29,6 +30,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
+    bound_text_batches(spark)
     groups = simhash.near_duplicates(docs)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -36,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages don't make up a twentieth of."""
+    bound_text_batches(spark)
     found = contamination.find_windows(docs, read_table(spark, sf_dir, "benchmark"))
     rejected = found.where(contamination.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
@@ -43,6 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their packed token ids and the number of them."""
+    bound_text_batches(spark)
     ranks = bpe.read_ranks(bpe.default_ranks_path())
     encoded = docs.withColumn("token_ids", bpe.encode(F.col("text"), ranks))
     return encoded.withColumn("n_tokens", bpe.count(F.col("token_ids")))

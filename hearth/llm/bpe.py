@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces remembered per Python worker; longer pieces are rare and merged anew.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 200_000
 MEMO_LENGTH = 48
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import bpe, contamination, lines, neighbours, shards, simhash, suffix_tree, toxicity
+from hearth.session import bound_text_batches
 from hearth.sources.tables import read_table
 
 
@@ -16,10 +17,15 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bound_text_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as counts and digests."""
     ranks = bpe.read_ranks(vocabulary or bpe.default_ranks_path())
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     ids = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
     return ids.select(
         "doc_id",
@@ -31,14 +37,14 @@ def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | Non
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model of six sevenths of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     return suffix_tree.score_texts(docs, "doc_id", "text", _fold("doc_id", 7) != 2)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document; contaminated when they make up a twentieth of its words."""
-    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
-    found = contamination.find_windows(docs, items)
+    items = read_table(spark, tables_dir, "benchmark")
+    found = contamination.find_windows(_documents(spark, tables_dir), items)
     return found.select(
         "doc_id",
         "n_words",
@@ -51,7 +57,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 40) -> DataFrame:
     """Shard and position of every document, with byte totals near equal."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     records = docs.select(
         "doc_id",
         shards.record_size(F.col("text")).alias("size"),
@@ -68,13 +74,13 @@ def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 40) ->
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    groups = simhash.near_duplicates(_documents(spark, tables_dir))
     return groups.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines that spread over many sites, and how many lines went."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     return lines.remove_lines(docs, lines.boilerplate_lines(docs), removed="n_lines_removed")
 
 
@@ -85,7 +91,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, from a model of three quarters of the labelled ones."""
-    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = _documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
     model = toxicity.fit_labels(docs, labels.where(_fold("doc_id", 4) != 2))
     scored = docs.select(
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
