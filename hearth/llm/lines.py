@@ -25,22 +25,25 @@ from pyspark.sql import functions as F
 
 SKETCH_LOG2 = 12  # 4096 registers: a standard error of 1.6 %
 MARGIN = 0.15
+WHITE = " \t\r\f\v\u00a0"
+
+
+def line_hashes(text: Column) -> Column:
+    """Hashes of a text's lines without outer white space; blank lines are left out."""
+    return F.array_remove(F.transform(F.split(text, "\n"), line_hash), F.xxhash64(F.lit("")))
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without outer white space; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(bare != "", F.xxhash64(bare))
+    return F.xxhash64(F.trim(line, F.lit(WHITE)))
 
 
 def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
     """Distinct lines of each document: line, site, company (smallest hash of the other lines)."""
-    hashes = F.array_distinct(F.array_compact(F.transform(F.split(F.col(text), "\n"), line_hash)))
-    d = docs.select(F.col(site).alias("site"), hashes.alias("lines")).where(F.size("lines") > 0)
-    d = d.withColumn("first", F.array_min("lines"))
-    d = d.withColumn("second", F.coalesce(F.array_min(F.array_remove("lines", F.col("first"))), F.lit(0)))
-    d = d.select("site", "first", "second", F.explode("lines").alias("line"))
-    return d.select("site", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("company"))
+    d = docs.select(F.col(site).alias("site"), F.array_sort(F.array_distinct(line_hashes(F.col(text)))).alias("lines"))
+    first, second = F.get("lines", F.lit(0)), F.coalesce(F.get("lines", F.lit(1)), F.lit(0))
+    d = d.select("site", first.alias("first"), second.alias("second"), F.explode("lines").alias("line"))
+    company = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    return d.select("site", "line", company.alias("company"))
 
 
 def boilerplate_lines(
@@ -58,7 +61,8 @@ def boilerplate_lines(
         .where(F.col("companies") >= min_variety * F.col("n"))
     )
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(spread.where(~sure).select("line"), "line", "left_semi")
+    near = docs.select(F.col(site).alias("site"), F.explode(line_hashes(F.col(text))).alias("line"))
+    near = near.join(spread.where(~sure).select("line"), "line", "left_semi")
     counted = near.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return spread.where(sure).select("line").unionByName(counted.select("line"))
 
@@ -74,14 +78,14 @@ def remove_lines(
     found = (
         docs.select(
             F.col(doc_id).alias("_id"),
-            F.explode(F.array_compact(F.transform(F.split(F.col(text), "\n"), line_hash))).alias("line"),
+            F.explode(line_hashes(F.col(text))).alias("line"),
         )
         .join(boilerplate, "line", "left_semi")
         .groupBy("_id")
         .agg(F.collect_set("line").alias("_lines"))
     )
     parts = F.split(F.col(text), "\n")
-    stays = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("_lines", line_hash(x)), F.lit(False)))
+    stays = F.filter(parts, lambda x: ~F.array_contains("_lines", line_hash(x)))
     joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
     hit = F.col("_lines").isNotNull()
     n = F.when(hit, F.size(parts) - F.size(stays)).otherwise(0)
