@@ -26,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces remembered per Python worker; longer pieces are rare and merged anew.
 MEMO_PIECES = 200_000
 MEMO_LENGTH = 48
+# Pieces up to this many bytes are merged by looking through all their pairs.
+SHORT = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,14 +42,30 @@ def default_ranks_path(folder: str | None = None) -> str:
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece.
-
-    The pair queue keeps the cost of a piece of n bytes at n log n, so one
-    endless run of a character doesn't hold up a task.
-    """
+    """Token ids of one piece."""
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
+    return (_merge_short if len(piece) <= SHORT else _merge_long)(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Look through all pairs for each merge; the quickest way for ordinary words."""
+    rank, none = ranks.get, len(ranks)
+    cut = list(range(len(piece) + 1))
+    pairs = [rank(piece[i : i + 2], none) for i in cut[:-2]]
+    while pairs and (lowest := min(pairs)) < none:
+        i = pairs.index(lowest)
+        del cut[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(piece[cut[i] : cut[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank(piece[cut[i - 1] : cut[i + 1]], none)
+    return [ranks[piece[i:j]] for i, j in zip(cut, cut[1:])]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keep pairs in a queue: n bytes cost n log n, so one endless run of a character doesn't hold up a task."""
     n = len(piece)
     end = list(range(1, n + 1))  # end[i]: where the part that starts at i stops; 0 once it is merged away
     before = list(range(-1, n - 1))  # start of the part to the left
