@@ -131,11 +131,12 @@ def plan_masks(n: int, both: np.ndarray, distance: int) -> list[int]:
             for q in differs[group]:
                 exactly = np.convolve(exactly, [1 - q, q])
             costs = [0.0] + [
-                n * comb(len(group), t) * KEY_COST + n * n / 2 * float(exactly[: t + 1].sum()) for t in range(distance + 1)
+                n * comb(len(group), t) * KEY_COST + n * n / 2 * float(exactly[: t + 1].sum())
+                for t in range(min(distance, len(group)) + 1)
             ]
             step: dict[int, tuple[float, list[int]]] = {}
             for used, (cost, chosen) in cheapest.items():
-                for units in range(distance + 2 - used):
+                for units in range(min(distance + 2 - used, len(costs))):
                     option = (cost + costs[units], [*chosen, units - 1])
                     if used + units not in step or option < step[used + units]:
                         step[used + units] = option
