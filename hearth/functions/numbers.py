@@ -40,11 +40,11 @@ MISSING_TOKENS = (
 # '0x10', '12d' and '7f' do not parse.
 NUMBER_PATTERN = (
     r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf(?:inity)?))$"
+    r"|(?i:inf(?:inity)?))\z"
 )
 
 # A whole number written plainly: optional sign and digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -75,18 +75,12 @@ def _types(target: DataFrame, source: DataFrame) -> dict:
     return types
 
 
-# Source batches with at most this many distinct keys have their keys
-# broadcast, so the target table is filtered in place instead of shuffled.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
     """Merge ``source`` into ``target`` on ``key``; see the module docstring.
 
-    The target is split by the source's keys with a semi and an anti join;
-    when the source has few keys (counted first) they are broadcast, so a
-    small batch merged into a large table never shuffles the table.  Only
-    the matched target rows meet the source rows in a join.
+    The target is split by the source's keys with a semi and an anti join, so
+    only the matched target rows meet the source rows.  A target row matched by
+    several source rows fails the merge before anything is built.
     """
     cols = merged_columns(target, source)
     types = _types(target, source)
@@ -96,22 +90,17 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = T
     t_keyed, t_null = t.where(_c(key).isNotNull()), t.where(_c(key).isNull())
     s_keyed, s_null = s.where(_c(key).isNotNull()), s.where(_c(key).isNull())
     s_keys = s_keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n_src"))
-    if s_keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        s_keys = F.broadcast(s_keys)
-    untouched = t_keyed.join(s_keys.select(key), key, "left_anti")
-    matched_t = t_keyed.join(s_keys, key, "inner")
-    pairs = matched_t.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
-    key_value = _c(key, "t")
     if check:
-        # A target row matched by two source rows fails the merge as it runs;
-        # the test sits in the projection of matched pairs, which no
-        # optimisation moves below the join.
-        message = F.concat(F.lit("several source rows match the target rows with key "), key_value.cast("string"))
-        key_value = F.when(_c("_n_src", "t") > 1, F.raise_error(message).cast(types[key])).otherwise(key_value)
+        repeated = s_keys.where("_n_src > 1").join(t_keyed.select(key), key, "left_semi").select(key).first()
+        if repeated is not None:
+            raise AmbiguousMatchError(f"several source rows match the target rows with key {repeated[0]}")
+    untouched = t_keyed.join(s_keys, key, "left_anti")
+    matched_t = t_keyed.join(s_keys, key, "left_semi")
+    pairs = matched_t.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
     post = [
-        (key_value if c == key else _c(c, "s") if c in source_cols else _c(c, "t")).alias(c) for c in cols
+        _c(c, "s" if c in source_cols and c != key else "t").alias(c) for c in cols
     ]
-    old = [(key_value if c == key else _c(c, "t")).alias(c) for c in cols]
+    old = [_c(c, "t").alias(c) for c in cols]
     matched_keys = matched_t.select(key).distinct()
     inserts = s_keyed.join(matched_keys, key, "left_anti").unionByName(s_null)
     table = untouched.unionByName(pairs.select(*post)).unionByName(inserts).unionByName(t_null)

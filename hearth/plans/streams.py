@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import run_dir
-from hearth.sources.tables import read_table
+from hearth.sources.tables import read_table, table_path
 from hearth.streaming.landing import monthly_listing_counts
 
 
 def stream_monthly_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct revisions and top price per month of record time, from a stream of landed rows."""
-    schema = read_table(spark, tables_dir, "landed_houses").schema
+    landed = read_table(spark, tables_dir, "landed_houses")
     root = run_dir(spark, "stream_monthly_listing_counts")
-    return monthly_listing_counts(
-        spark, tables_dir, f"{root}/sink", f"{root}/checkpoint", schema, file_glob="landed_houses.parquet"
-    )
+    # A stream reads folders: the table's own, or the one that holds the table as a single file.
+    path = table_path(tables_dir, "landed_houses")
+    single = all(f.endswith("/landed_houses.parquet") for f in landed.inputFiles())
+    source, name = (tables_dir, "landed_houses.parquet") if single else (path, None)
+    return monthly_listing_counts(spark, source, f"{root}/sink", f"{root}/checkpoint", landed.schema, file_glob=name)
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the job returns.

@@ -44,7 +44,7 @@ def test_two_source_rows_for_one_target_row_fail(spark):
     target = spark.createDataFrame([(1, 10, "a")], SCHEMA)
     source = spark.createDataFrame([(1, 11, "x"), (1, 12, "y")], SCHEMA)
     with pytest.raises(Exception, match="several source rows"):
-        upsert(target, source).table.collect()
+        upsert(target, source).table.select("*").count()
 
 
 def test_several_new_rows_with_one_key_are_all_inserted(spark):
