@@ -116,6 +116,16 @@ def history_duplicate_versions(spark: SparkSession, tables_dir: str) -> DataFram
     return H.duplicate_versions(_history(spark, tables_dir))
 
 
+def history_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the keyed table whose change rows are not, or not all, in the history yet."""
+    return H.pending_versions(read_table(spark, tables_dir, "bronze_change_log"), _history(spark, tables_dir))
+
+
+def house_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state of a house's record with the commits from which and until which it held."""
+    return H.validity_periods(_history(spark, tables_dir))
+
+
 def column_first_seen_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First version holding a value, per record column."""
     return H.first_seen_versions(_history(spark, tables_dir))
@@ -200,6 +210,18 @@ SELECT _commit_version, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct
 FROM c GROUP BY _commit_version
 """
 
+_LAG_ROW = ", ".join([*_sql.RECORD_COLUMNS, "_change_type"])
+HISTORY_LAG_SQL = f"""
+WITH b AS (
+  SELECT _commit_version, {_LAG_ROW}, sum(here) AS n, sum(1 - here) AS copied, max(t) AS t FROM (
+    SELECT _commit_version, {_LAG_ROW}, _commit_timestamp AS t, 1 AS here FROM bronze_change_log
+    UNION ALL SELECT _commit_version, {_LAG_ROW}, NULL, 0 FROM house_history)
+  GROUP BY ALL)
+SELECT _commit_version, max(t) AS _commit_timestamp, CAST(sum(n) AS BIGINT) AS n_rows,
+       CAST(sum(greatest(n - copied, 0)) AS BIGINT) AS n_pending
+FROM b GROUP BY 1 HAVING sum(greatest(n - copied, 0)) > 0
+"""
+
 COLUMN_FIRST_SEEN_VERSION_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, min(_commit_version) FILTER (WHERE {c} IS NOT NULL"
     + (f" AND NOT isnan({c})" if c == "mas_vnr_area" else "")

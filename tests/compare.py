@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "landing_files", "landed_houses", "provider_rows", "bronze_houses", "house_history", "feature_roles",
+    "landing_files", "landed_houses", "provider_rows", "bronze_houses", "bronze_change_log", "house_history", "feature_roles",
 )
 
 
