@@ -78,9 +78,8 @@ def _types(target: DataFrame, source: DataFrame) -> dict:
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
     """Merge ``source`` into ``target`` on ``key``; see the module docstring.
 
-    The target is split by the source's keys with a semi and an anti join, so
-    only the matched target rows meet the source rows.  A target row matched by
-    several source rows fails the merge before anything is built.
+    A target row matched by several source rows fails the merge before anything
+    is built.  The change rows read only the matched part of the target.
     """
     cols = merged_columns(target, source)
     types = _types(target, source)
@@ -95,20 +94,21 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = T
         if repeated is not None:
             raise AmbiguousMatchError(f"several source rows match the target rows with key {repeated[0]}")
     untouched = t_keyed.join(s_keys, key, "left_anti")
-    matched_t = t_keyed.join(s_keys, key, "left_semi")
-    pairs = matched_t.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
+    pairs = t_keyed.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
     post = [
         _c(c, "s" if c in source_cols and c != key else "t").alias(c) for c in cols
     ]
     old = [_c(c, "t").alias(c) for c in cols]
-    matched_keys = matched_t.select(key).distinct()
+    matched_keys = t_keyed.select(key).join(s_keys, key, "left_semi").distinct()
     inserts = s_keyed.join(matched_keys, key, "left_anti").unionByName(s_null)
     table = untouched.unionByName(pairs.select(*post)).unionByName(inserts).unionByName(t_null)
-    changes = (
-        pairs.select(*old, F.lit("update_preimage").alias(CHANGE_TYPE))
-        .unionByName(pairs.select(*post, F.lit("update_postimage").alias(CHANGE_TYPE)))
-        .unionByName(inserts.withColumn(CHANGE_TYPE, F.lit("insert")))
+    # Both images of an update come from one pass over the matched rows.
+    images = F.array(
+        F.struct(*old, F.lit("update_preimage").alias(CHANGE_TYPE)),
+        F.struct(*post, F.lit("update_postimage").alias(CHANGE_TYPE)),
     )
+    updates = pairs.select(F.explode(images).alias("_image")).select("_image.*")
+    changes = updates.unionByName(inserts.withColumn(CHANGE_TYPE, F.lit("insert")))
     return MergeResult(table, changes)
 
 

@@ -10,7 +10,11 @@ from hearth.operators import changes as C
 from hearth.operators import history as H
 from hearth.operators.features import FeatureSpec, preprocess
 from hearth.plans import sql_parts as _sql
-from hearth.sources.tables import read_table, record_columns
+from hearth.session import run_dir
+from hearth.sources.keyed import KeyedTable
+from hearth.sources.tables import read_table, record_columns, table_path
+from hearth.streaming.keyed import copy_changes
+from hearth.streaming.sinks import read_batches
 
 DEFAULT_VERSION = 8
 DEFAULT_TIME = _dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -40,11 +44,6 @@ def replay_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.snapshot_sizes(_history(spark, tables_dir))
 
 
-def _last_snapshot_counts(h: DataFrame) -> tuple[DataFrame, int | None]:
-    version = C.latest_version(h)
-    return C.snapshot_counts(h, version), version
-
-
 def diff_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added and removed between the last recorded snapshot and the table now."""
     h = _history(spark, tables_dir)
@@ -55,10 +54,20 @@ def diff_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restore_version_changes(
     spark: SparkSession, tables_dir: str, version: int = DEFAULT_VERSION
 ) -> DataFrame:
-    """Change rows that turn the table's current content back into version ``version``."""
+    """Restore the keyed table to version ``version``; returns the change rows, as its history holds them.
+
+    The restored rows become a new version of the table, whose change rows are
+    then appended to the history.
+    """
     h = _history(spark, tables_dir)
-    bronze = read_table(spark, tables_dir, "bronze_houses")
-    return C.restore_changes(h, bronze, version).select(*record_columns(h), C.CHANGE_TYPE)
+    cols = [*record_columns(h), C.CHANGE_TYPE]
+    root = run_dir(spark, "restore_version")
+    table = KeyedTable(spark, f"{root}/table")
+    table.adopt(table_path(tables_dir, "bronze_houses"))
+    changes = C.restore_changes(h, table.read(), version).select(*cols)
+    table.replace(C.snapshot(h, version=version).select(*record_columns(h)), changes)
+    copy_changes(table, f"{root}/history", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/history").select(*cols)
 
 
 def overwrite_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ Three steps run in order and hand data over only through storage:
 
 1. land: every extract is sampled (exact size, seeded) and landed as a
    timestamped CSV batch in the volume's landing folder;
-2. load: the new batches are read by header name and merged one by one, in
-   name order, into the keyed raw table (identical rows once per batch,
-   upsert by key, schema growth), each merge a new version with change rows;
-   a restartable stream then copies the change rows into the history table;
+2. load: the batches not loaded yet, those of an interrupted run included, are
+   read by header name and merged one by one, in name order, into the keyed raw
+   table (identical rows once per batch, upsert by key, schema growth), each
+   merge a new version with change rows; a restartable stream then copies the
+   change rows into the history table;
 3. prepare: features per the spec, an exact 80/20 seeded split, and the
    train and test tables replaced with one run timestamp.
 
-Catalog, schema and volume name the storage, as job parameters.
+Catalog, schema, volume, table and key are job parameters.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ from hearth.plans.features import SEED, SPEC, TEST_SIZE, save_training_sets
 from hearth.plans.files import land_extracts
 from hearth.session import run_timestamp, shared_dir
 from hearth.sources.catalog import Namespace
-from hearth.sources.csv import read_csv_by_header
+from hearth.sources.csv import landed_batches, read_csv_by_header
 from hearth.sources.keyed import KeyedTable
-from hearth.sources.tables import read_table, record_columns
-from hearth.streaming.history import append_changes
+from hearth.sources.tables import KEY, read_table, record_columns
+from hearth.streaming.keyed import copy_changes
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class PipelineConfig:
     catalog: str = "dev"
     schema: str = "house_prices"
     volume: str = "landing"
+    table: str = "bronze_houses"
+    key: str = KEY
     spec_name: str = SPEC
     fraction: float = 0.1
     seed: int = SEED
@@ -52,13 +55,12 @@ class PipelineConfig:
         return f"{base}/{self.catalog}/{self.schema}"
 
 
-def load_batches(
-    spark: SparkSession, table: KeyedTable, landing_dir: str, batch_names: list[str], schema: T.StructType
-) -> None:
-    """Merge the named batches of a landing folder into the keyed table, in the given order."""
-    rows = read_csv_by_header(spark, landing_dir, schema, source_col="source_file")
-    for name in batch_names:
-        table.upsert(rows.where(F.col("source_file") == F.lit(name)).drop("source_file"), tag=f"batch:{name}")
+def load_batches(spark: SparkSession, table: KeyedTable, landing_dir: str, schema: T.StructType) -> None:
+    """Merge every batch of a landing folder that the keyed table hasn't loaded yet, in name order."""
+    for name, path in landed_batches(spark, landing_dir):
+        tag = f"batch:{name}"
+        if not table.has_tag(tag):
+            table.upsert(read_csv_by_header(spark, path, schema, source_col=None), tag=tag)
 
 
 def run_landing_to_training_sets(
@@ -76,19 +78,11 @@ def run_landing_to_training_sets(
     schema = extracts.select(*record_columns(extracts)).schema
 
     work = f"{root}/work/kept_{stamp}_{uuid.uuid4().hex[:8]}"
-    kept = land_extracts(extracts, landing, work, config.fraction, config.seed, run_time)
-    names = [r["file_name"] for r in kept.select("file_name").distinct().orderBy("file_name").collect()]
-
-    bronze = KeyedTable(spark, f"{root}/tables/bronze_houses")
-    load_batches(spark, bronze, landing, names, schema)
-    change_schema = bronze.changes().schema
-    append_changes(
-        spark,
-        bronze.changes_path,
-        f"{root}/tables/bronze_houses_history",
-        f"{root}/checkpoints/bronze_houses_history",
-        change_schema,
-    )
+    land_extracts(extracts, landing, work, config.fraction, config.seed, run_time)
+
+    bronze = KeyedTable(spark, f"{root}/tables/{config.table}", config.key)
+    load_batches(spark, bronze, landing, schema)
+    copy_changes(bronze, f"{root}/tables/{config.table}_history", f"{root}/checkpoints/{config.table}_history")
 
     spec = FeatureSpec.from_table(read_table(spark, tables_dir, "feature_roles"), config.spec_name)
     features = preprocess(bronze.read(), spec)

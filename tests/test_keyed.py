@@ -1,25 +1,34 @@
-"""Commits of the keyed table that stop half-way."""
+"""The keyed table: interrupted commits, repeated and null keys, new columns, whole-table versions."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hearth.operators.merge import AmbiguousMatchError
+from hearth.session import run_dir
 from hearth.sources.keyed import KeyedTable
+from hearth.streaming.keyed import copy_changes
+from hearth.streaming.sinks import read_batches
+from tests.compare import duck, assert_same, rows_of_spark
+
+SCHEMA = "house_id long, v string"
 
 
 @pytest.mark.parametrize("loaded_before", [False, True])
-def test_a_batch_whose_marker_is_missing_is_completed(spark, tmp_path, monkeypatch, loaded_before):
+def test_an_interrupted_batch_is_loaded_exactly_once(spark, monkeypatch, loaded_before):
     def batch(key):
-        return spark.createDataFrame([(key, f"value {key}")], "house_id long, v string")
+        return spark.createDataFrame([(key, f"value {key}")], SCHEMA)
 
-    root = str(tmp_path / "table")
+    root = run_dir(spark, "test_interrupted")
     if loaded_before:
         KeyedTable(spark, root).upsert(batch(1), tag="first")
     write = DataFrameWriter.parquet
 
     def stopping(self, path, *args, **kwargs):
-        if "/versions/" in path:
+        if path.endswith("/versions"):
             raise KeyboardInterrupt
         write(self, path, *args, **kwargs)
 
@@ -28,8 +37,45 @@ def test_a_batch_whose_marker_is_missing_is_completed(spark, tmp_path, monkeypat
         with pytest.raises(KeyboardInterrupt):
             KeyedTable(spark, root).upsert(batch(2), tag="second")
     table = KeyedTable(spark, root)
-    assert table.upsert(batch(2), tag="second") is None
     table.upsert(batch(3), tag="third")
+    assert table.upsert(batch(2), tag="second") is not None
+    assert table.upsert(batch(2), tag="second") is None
+    copy_changes(table, f"{root}/history", f"{root}/checkpoint")
+    copy_changes(table, f"{root}/history", f"{root}/checkpoint")
     want = [1, 2, 3] if loaded_before else [2, 3]
-    assert sorted(r["house_id"] for r in table.read().collect()) == want
-    assert sorted(r["house_id"] for r in table.changes().collect()) == want
+    for rows in (table.read(), table.changes(), read_batches(spark, f"{root}/history")):
+        assert sorted(r["house_id"] for r in rows.collect()) == want
+
+
+def test_versions_add_up_to_the_table(spark):
+    # Made-up rows: key 1 twice, null keys, a column that arrives later.
+    root = run_dir(spark, "test_versions")
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], SCHEMA)
+    first.write.parquet(f"{root}/existing")
+    table = KeyedTable(spark, f"{root}/table")
+    table.adopt(f"{root}/existing")
+    table.upsert(spark.createDataFrame([(1, "d", 7), (3, None, 8), (None, "n", 9)], SCHEMA + ", w int"))
+    table.upsert(spark.createDataFrame([(1, "e"), (None, "n")], SCHEMA))
+    want = Counter([(1, "e", 7.0), (1, "e", 7.0), (2, "c", None), (3, None, 8.0),
+                    (None, "n", None), (None, "n", 9.0), (None, "n", None)])
+    want = Counter({tuple(float(v) if isinstance(v, int) else v for v in k): n for k, n in want.items()})
+    assert rows_of_spark(table.read()) == want
+    assert rows_of_spark(table.read(0)) == rows_of_spark(first)
+    table.compact()
+    assert rows_of_spark(table.read()) == want
+    assert table.insert_new(spark.createDataFrame([(2, "x"), (4, "y")], SCHEMA)) == 4
+    assert [(r["house_id"], r["_change_type"]) for r in table.changes(4).collect()] == [(4, "insert")]
+    assert rows_of_spark(table.read()) - want == Counter([(4.0, "y", None)])
+    with pytest.raises(AmbiguousMatchError):
+        table.upsert(spark.createDataFrame([(4, "p"), (4, "q")], SCHEMA))
+    table.overwrite(first)
+    assert Counter(r["_change_type"] for r in table.changes(5).collect()) == {"delete": 8, "insert": 4}
+    assert table.read().drop("w").count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_restored_table_and_its_changes(spark, request, folder):
+    from hearth.plans import history
+
+    tables = request.getfixturevalue(folder)
+    assert_same(history.restore_version_changes(spark, tables), duck(tables), history.RESTORE_VERSION_CHANGES_SQL)
