@@ -52,7 +52,7 @@ def changes_path(spark: SparkSession, ns: Namespace, name: str) -> str:
 
 def read_changes(spark: SparkSession, ns: Namespace, name: str) -> DataFrame:
     """All change rows recorded for table ``name``."""
-    return spark.read.option("recursiveFileLookup", True).parquet(changes_path(spark, ns, name))
+    return spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(changes_path(spark, ns, name))
 
 
 def last_change_version(spark: SparkSession, path: str) -> int | None:
@@ -75,7 +75,8 @@ def replace_table(
 ) -> str:
     """Overwrite table ``name`` with ``df`` and record the overwrite as change rows.
 
-    Returns the table's qualified name.
+    The old rows are those that the last recorded version inserted, whether or not
+    the catalog still knows the table.  Returns the table's qualified name.
     """
     ns.ensure(spark)
     fq = ns.table(spark, name)
@@ -88,15 +89,23 @@ def replace_table(
     version = 0 if previous is None else previous + 1
     stamp = commit_time or _dt.datetime.now(_dt.timezone.utc)
     feed = new_rows.withColumn("_change_type", F.lit("insert"))
-    if spark.catalog.tableExists(fq):
+    known = spark.catalog.tableExists(fq)
+    old_rows = None
+    if previous is not None:
+        last = (F.col("_commit_version") == previous) & (F.col("_change_type") == "insert")
+        old_rows = read_changes(spark, ns, name).where(last).drop("_commit_version", "_commit_timestamp")
+    elif known:
         old_rows = spark.table(fq)
-        feed = old_rows.withColumn("_change_type", F.lit("delete")).unionByName(
-            feed, allowMissingColumns=True
-        )
+    if old_rows is not None:
+        feed = old_rows.withColumn("_change_type", F.lit("delete")).unionByName(feed, allowMissingColumns=True)
     feed = feed.withColumn("_commit_version", F.lit(version).cast("long")).withColumn(
         "_commit_timestamp", F.lit(stamp).cast("timestamp")
     )
     feed.write.parquet(f"{changes}/v{version:08d}_{uuid.uuid4().hex[:8]}")
-    spark.sql(f"DROP TABLE IF EXISTS {fq}")
-    spark.catalog.createTable(fq, path=data_dir, source="parquet")
+    if known and spark.table(fq).dtypes == new_rows.dtypes:
+        spark.sql(f"ALTER TABLE {fq} SET LOCATION '{data_dir}'")
+        spark.catalog.refreshTable(fq)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {fq}")
+        spark.catalog.createTable(fq, path=data_dir, source="parquet")
     return fq

@@ -18,3 +18,10 @@ def test_replacement_is_deletes_and_inserts(spark):
     assert sorted(tuple(r) for r in spark.table(fq).collect()) == [(2, "b"), (3, "c"), (3, "c")]
     kinds = Counter((r["_commit_version"], r["_change_type"]) for r in read_changes(spark, ns, "t").collect())
     assert kinds == {(0, "insert"): 2, (1, "delete"): 2, (1, "insert"): 3}
+    # The catalog may have lost the table; its old rows are still recorded as deletes.
+    spark.sql(f"DROP TABLE {fq}")
+    wider = spark.createDataFrame([(4, "d", 1)], "id long, v string, w int")
+    replace_table(spark, wider, ns, "t")
+    assert [tuple(r) for r in spark.table(fq).collect()] == [(4, "d", 1)]
+    last = read_changes(spark, ns, "t").where("_commit_version = 2").collect()
+    assert Counter((r["_change_type"], r["id"]) for r in last) == {("delete", 2): 1, ("delete", 3): 2, ("insert", 4): 1}

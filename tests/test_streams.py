@@ -47,3 +47,25 @@ def test_keyed_table_versions_and_tags(spark):
     assert sorted(tuple(r) for r in t.read(0).collect()) == [(1, 10), (2, 20)]
     kinds = Counter(r["_change_type"] for r in t.changes().where(F.col("_commit_version") == 1).collect())
     assert kinds == {"update_preimage": 1, "update_postimage": 1, "insert": 1}
+
+
+def test_late_rows_are_dropped_by_the_watermark_of_earlier_batches(spark):
+    from hearth.streaming.landing import dedup_revisions, read_revisions
+
+    # Made-up revisions: days since 2024-01-01, one file per batch.
+    root = run_dir(spark, "test_revisions")
+    batches = [
+        [(1, 100), (2, 60), (None, 100)],
+        [(1, 100), (3, 70), (4, 69), (5, 200), (6, None)],
+        [(7, 100), (3, 170), (5, 200), (4, 69), (6, None), (None, 100)],
+    ]
+    for number, rows in enumerate(batches):
+        days = [(house, day, number) for house, day in rows]
+        arrived = spark.createDataFrame(days, "house_id long, day int, file_id long").selectExpr(
+            "house_id", "timestamp'2024-01-01' + make_dt_interval(day) AS recorded_at", "file_id", "1L AS sale_price"
+        )
+        arrived.coalesce(1).write.parquet(f"{root}/landed/{number}")
+        dedup_revisions(spark, f"{root}/landed", f"{root}/sink", f"{root}/checkpoint", arrived.schema)
+    day = F.datediff("recorded_at", F.lit("2024-01-01"))
+    got = Counter(tuple(r) for r in read_revisions(spark, f"{root}/sink").select("house_id", day, "file_id").collect())
+    assert got == Counter([(1, 100, 0), (2, 60, 0), (None, 100, 0), (3, 70, 1), (5, 200, 1), (6, None, 1), (3, 170, 2)])
