@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 SKETCH_LOG2 = 12  # 4096 registers: a standard error of 1.6 %
 MARGIN = 0.15
+SPREAD = 32  # tasks that share the occurrences of one line in a join
 WHITE = " \t\r\f\v\u00a0"
 
 
@@ -46,8 +47,21 @@ def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
     return d.select("site", "line", company.alias("company"))
 
 
+def _occurrences(docs: DataFrame, doc_id: str, text: str, lines: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns and ``line`` for every occurrence of ``lines``, however common one of them is."""
+    part = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(SPREAD)).cast("int").alias("part")
+    found = docs.select(*columns, part, F.explode(line_hashes(F.col(text))).alias("line"))
+    parts = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    return found.join(parts, ["line", "part"], "left_semi").drop("part")
+
+
 def boilerplate_lines(
-    docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10, min_variety: float = 0.5
+    docs: DataFrame,
+    text: str = "text",
+    site: str = "source",
+    min_sites: int = 10,
+    min_variety: float = 0.5,
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Hashes of boilerplate lines (column ``line``)."""
     lines = _lines(docs, text, site)
@@ -61,8 +75,7 @@ def boilerplate_lines(
         .where(F.col("companies") >= min_variety * F.col("n"))
     )
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = docs.select(F.col(site).alias("site"), F.explode(line_hashes(F.col(text))).alias("line"))
-    near = near.join(spread.where(~sure).select("line"), "line", "left_semi")
+    near = _occurrences(docs, doc_id, text, spread.where(~sure), F.col(site).alias("site"))
     counted = near.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return spread.where(sure).select("line").unionByName(counted.select("line"))
 
@@ -76,11 +89,7 @@ def remove_lines(
 ) -> DataFrame:
     """Documents without the given lines; ``removed`` names a column for the number of lines taken out."""
     found = (
-        docs.select(
-            F.col(doc_id).alias("_id"),
-            F.explode(line_hashes(F.col(text))).alias("line"),
-        )
-        .join(boilerplate, "line", "left_semi")
+        _occurrences(docs, doc_id, text, boilerplate, F.col(doc_id).alias("_id"))
         .groupBy("_id")
         .agg(F.collect_set("line").alias("_lines"))
     )
