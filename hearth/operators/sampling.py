@@ -1,29 +1,15 @@
 """Exact-size, seeded, repeatable sampling and train/test splitting.
 
 ``DataFrame.sample`` and ``randomSplit`` only hit a fraction on average and
-change with partitioning.  Here every distinct row gets a seeded 64-bit hash
+change with partitioning.  Here every row gets a seeded 64-bit hash of its values
 and the rows with the k smallest hashes are chosen, so the size is exact and
 the choice depends only on the rows, the seed and the salt.
 
-Finding the k-th hash without a global sort:
-
-1. identical rows are collapsed into (row, copies), so a hot group of copies
-   is one row;
-2. rows are counted per (group, hash bucket) using the top 20 hash bits, and
-   a running sum over that small bucket table finds the bucket holding the
-   cut and how many copies are still needed from it;
-3. only the rows of that one bucket (about n / 2**20 per group) are ordered
-   to place the cut exactly.
-
-The result is (row, copies, chosen copies); ``replicate`` turns it back into
-rows.  Copies of one row are interchangeable, so splitting them between the
-two sides is well defined.
-
-Without groups (``allot_total``), the collapsed rows are written once to the
-shared checkpoint folder and the cut is found with two small histograms
-(1024 coarse and 1024 fine buckets) read from that table's hash column only;
-only the rows of the one boundary bucket are then ordered.  No step joins on
-a constant or sorts everything in one task.
+Rows stay where they are.  One pass counts them per hash bucket (the top 16 bits),
+which tells the bucket that holds the k-th hash; rows of all other buckets are
+chosen or not by their bucket alone.  Only the rows of that one bucket, about
+one in 65,536, are grouped and ordered to place the cut.  Copies of one row are
+interchangeable, so a cut may run between them.
 """
 
 from __future__ import annotations
@@ -35,127 +21,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.rows import replicate
-from hearth.session import run_dir
+from hearth.operators.stats import join_null_safe
 
-BUCKET_SHIFT = 44
+BUCKET_SHIFT = 48
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
+CHOSEN = "_chosen"
 
 
-def allot(
-    df: DataFrame,
-    quota: Callable[[Column], Column],
-    seed: int,
-    salt: str,
-    group_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Choose exactly ``quota(n)`` of the n rows of every group.
+def _hash(cols: Sequence[str], seed: int, salt: str) -> Column:
+    return F.xxhash64(F.lit(salt), F.lit(int(seed)), *[F.col(f"`{c}`") for c in cols])
+
 
-    Returns the distinct rows of ``df`` with ``_m`` (copies) and ``_take``
-    (chosen copies, 0 <= _take <= _m).
+def choose(df: DataFrame, quota: Callable[[int], int], seed: int, salt: str) -> DataFrame:
+    """``df`` with a boolean ``_chosen``, true for exactly ``quota(n)`` of its n rows.
+
+    ``quota`` may raise to reject n.
     """
-    cols = list(df.columns)
-    d = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_m"))
-    d = d.withColumn(
-        "_h", F.xxhash64(F.lit(salt), F.lit(int(seed)), *[F.col(f"`{c}`") for c in cols])
-    ).withColumn("_b", F.shiftright("_h", BUCKET_SHIFT))
+    rows = df.withColumn("_b", F.shiftright(_hash(df.columns, seed, salt), BUCKET_SHIFT))
+    # At most 65,536 small rows.
+    sizes = sorted(tuple(r) for r in rows.groupBy("_b").count().collect())
+    need = quota(sum(n for _, n in sizes))
+    cut = None
+    for cut, n in sizes:
+        if need <= n:
+            break
+        need -= n
+    cuts = rows.withColumn("_cut", F.lit(cut).cast("long")).withColumn("_need", F.lit(need).cast("long"))
+    return _cut_rows(cuts, df.columns, (), seed, salt)
+
+
+def choose_per_group(
+    df: DataFrame, quota: Callable[[Column], Column], seed: int, salt: str, group_cols: Sequence[str]
+) -> DataFrame:
+    """As ``choose``, for every group of rows by itself; null is a group too."""
     g = list(group_cols)
-    if not g:
-        d = d.withColumn("_g", F.lit(0))
-        g = ["_g"]
-    buckets = d.groupBy(*g, "_b").agg(F.sum("_m").alias("_bm"))
+    rows = df.withColumn("_b", F.shiftright(_hash(df.columns, seed, salt), BUCKET_SHIFT))
+    sizes = rows.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (
-        buckets.withColumn("_n", F.sum("_bm").over(Window.partitionBy(*g)))
-        .withColumn("_cum", F.sum("_bm").over(running))
-        .withColumn("_k", quota(F.col("_n")).cast("long"))
-    )
-    cut = buckets.where(
-        (F.col("_cum") - F.col("_bm") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))
-    ).select(*g, F.col("_b").alias("_cut_b"), (F.col("_k") - F.col("_cum") + F.col("_bm")).alias("_need"))
-    joined = d.join(cut, g, "left")
-    elsewhere = joined.where(F.col("_cut_b").isNull() | (F.col("_b") != F.col("_cut_b"))).withColumn(
-        "_take", F.when(F.col("_b") < F.col("_cut_b"), F.col("_m")).otherwise(F.lit(0).cast("long"))
-    )
-    in_cut = Window.partitionBy(*g).orderBy("_h", *[F.col(f"`{c}`") for c in cols]).rowsBetween(
-        Window.unboundedPreceding, 0
+    sizes = sizes.withColumn("_end", F.sum("_n").over(running)).withColumn(
+        "_k", quota(F.sum("_n").over(Window.partitionBy(*g))).cast("long")
     )
-    at_cut = (
-        joined.where(F.col("_b") == F.col("_cut_b"))
-        .withColumn("_end", F.sum("_m").over(in_cut))
-        .withColumn(
-            "_take",
-            F.greatest(
-                F.lit(0).cast("long"),
-                F.least(F.col("_m"), F.col("_need") - F.col("_end") + F.col("_m")),
-            ),
-        )
-        .drop("_end")
-    )
-    out = elsewhere.unionByName(at_cut)
-    return out.select(*[F.col(f"`{c}`") for c in cols], "_m", F.col("_take").cast("long").alias("_take"))
-
+    start = F.col("_end") - F.col("_n")
+    cuts = sizes.where((start < F.col("_k")) & (F.col("_k") <= F.col("_end")))
+    cuts = cuts.select(*g, F.col("_b").alias("_cut"), (F.col("_k") - start).alias("_need"))
+    return _cut_rows(join_null_safe(rows, cuts, g, "left"), df.columns, g, seed, salt)
 
-COARSE_SHIFT = 54
-FINE_SHIFT = 44
 
-
-def _find_cut(hist: list, need: int) -> tuple[int | None, int]:
-    """(bucket holding the need-th copy, copies still needed from it)."""
-    seen = 0
-    for bucket, count in sorted(hist):
-        if seen + count >= need:
-            return bucket, need - seen
-        seen += count
-    return None, 0
-
-
-def allot_total(
-    df: DataFrame, quota: Callable[[int], int], seed: int, salt: str, work_dir: str
-) -> DataFrame:
-    """Choose exactly ``quota(n)`` of the n rows of ``df``.
-
-    Returns distinct rows with ``_m`` (copies) and ``_take`` (chosen copies).
-    ``quota`` may raise to reject n.
-    """
-    spark = df.sparkSession
-    cols = list(df.columns)
-    d = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_m"))
-    d = d.withColumn("_h", F.xxhash64(F.lit(salt), F.lit(int(seed)), *[F.col(f"`{c}`") for c in cols]))
-    d.write.parquet(work_dir)
-    d = spark.read.parquet(work_dir)
-    n = d.agg(F.sum("_m")).first()[0] or 0
-    k = quota(int(n))
-    if k <= 0:
-        return d.select(*cols, "_m", F.lit(0).cast("long").alias("_take"))
-    coarse = F.shiftright("_h", COARSE_SHIFT)
-    fine = F.shiftright("_h", FINE_SHIFT)
-    hist = d.groupBy(coarse.alias("b")).agg(F.sum("_m").alias("n")).collect()
-    c_cut, need = _find_cut([(r["b"], r["n"]) for r in hist], k)
-    if c_cut is None:
-        return d.select(*cols, "_m", F.col("_m").alias("_take"))
-    hist = d.where(coarse == c_cut).groupBy(fine.alias("b")).agg(F.sum("_m").alias("n")).collect()
-    f_cut, need = _find_cut([(r["b"], r["n"]) for r in hist], need)
-    rest = d.where(fine != f_cut).select(
-        *cols, "_m", F.when(fine < f_cut, F.col("_m")).otherwise(F.lit(0).cast("long")).alias("_take")
-    )
-    # The boundary bucket holds about n / 2**20 distinct rows.
-    in_cut = Window.partitionBy("_b").orderBy("_h", *[F.col(f"`{c}`") for c in cols]).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    edge = (
-        d.where(fine == f_cut)
-        .withColumn("_b", fine)
-        .withColumn("_end", F.sum("_m").over(in_cut))
-        .select(
-            *cols,
-            "_m",
-            F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(need) - F.col("_end") + F.col("_m")))
-            .cast("long")
-            .alias("_take"),
-        )
-    )
-    return rest.unionByName(edge)
+def _cut_rows(rows: DataFrame, cols: Sequence[str], group_cols: Sequence[str], seed: int, salt: str) -> DataFrame:
+    """Choose rows below their bucket ``_cut``, and the first ``_need`` rows inside it."""
+    values = [F.col(f"`{c}`") for c in cols]
+    at_cut = F.coalesce(F.col("_b") == F.col("_cut"), F.lit(False))
+    below = F.coalesce(F.col("_b") < F.col("_cut"), F.lit(False))
+    order = Window.partitionBy(*group_cols, "_b").orderBy(_hash(cols, seed, salt), *values)
+    edge = rows.where(at_cut).groupBy(*values, "_b", "_need").agg(F.count(F.lit(1)).alias("_m"))
+    before = F.coalesce(F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    edge = replicate(edge.withColumn("_take", F.col("_need") - before), "_m", index_col="_copy")
+    edge = edge.select(*values, (F.col("_copy") <= F.col("_take")).alias(CHOSEN))
+    return rows.where(~at_cut).select(*values, below.alias(CHOSEN)).unionByName(edge)
 
 
 def sample_size(fraction: float, n: int) -> int:
@@ -174,21 +97,25 @@ def test_rows(test_size: float | int, n: int) -> int:
     return math.ceil(float(test_size) * n)
 
 
+def test_quota(test_size: float | int, n: int) -> int:
+    """Rows on the test side of n; fails when either side would be empty."""
+    k = test_rows(test_size, n)
+    if k <= 0 or k >= n:
+        raise ValueError(f"split of {n} rows with test_size={test_size!r} leaves a side empty")
+    return k
+
+
 def sample_exact(df: DataFrame, fraction: float, seed: int = 42, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exactly round-half-to-even(fraction * n) rows per group, without replacement."""
     if not 0.0 <= float(fraction) <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction!r}")
-    if not group_cols:
-        chosen = allot_total(
-            df, lambda n: sample_size(fraction, n), seed, SAMPLE_SALT, run_dir(df.sparkSession, "sample")
+    if group_cols:
+        rows = choose_per_group(
+            df, lambda n: F.bround(F.lit(float(fraction)) * n, 0), seed, SAMPLE_SALT, group_cols
         )
-        return replicate(chosen.drop("_m"), "_take")
-
-    def quota(n: Column) -> Column:
-        return F.bround(F.lit(float(fraction)) * n, 0)
-
-    chosen = allot(df, quota, seed, SAMPLE_SALT, group_cols)
-    return replicate(chosen.drop("_m"), "_take")
+    else:
+        rows = choose(df, lambda n: sample_size(fraction, n), seed, SAMPLE_SALT)
+    return rows.where(CHOSEN).drop(CHOSEN)
 
 
 def split_exact(
@@ -199,13 +126,5 @@ def split_exact(
     Fails when either side would be empty.  The labels depend only on the
     rows and the seed, never on partitioning or row order.
     """
-    def quota(n: int) -> int:
-        k = test_rows(test_size, n)
-        if k <= 0 or k >= n:
-            raise ValueError(f"split of {n} rows with test_size={test_size!r} leaves a side empty")
-        return k
-
-    chosen = allot_total(df, quota, seed, SPLIT_SALT, run_dir(df.sparkSession, "split"))
-    copies = replicate(chosen, "_m", index_col="_copy")
-    labelled = copies.withColumn(label, F.when(F.col("_copy") <= F.col("_take"), "test").otherwise("train"))
-    return labelled.drop("_copy", "_take")
+    rows = choose(df, lambda n: test_quota(test_size, n), seed, SPLIT_SALT)
+    return rows.withColumn(label, F.when(F.col(CHOSEN), "test").otherwise("train")).drop(CHOSEN)

@@ -12,7 +12,7 @@ from hearth.operators.features import (
     preprocess,
     validate_spec_table,
 )
-from hearth.operators.sampling import sample_exact, split_exact
+from hearth.operators.sampling import sample_exact, split_exact, test_quota
 from hearth.operators.stats import exact_medians, means, with_all_columns
 from hearth.plans import sql_parts as _sql
 from hearth.session import run_timestamp
@@ -136,14 +136,14 @@ def training_rows(
 
 
 def split_shapes(
-    spark: SparkSession, tables_dir: str, spec_name: str = SPEC, test_size: float | int = TEST_SIZE, seed: int = SEED
+    spark: SparkSession, tables_dir: str, spec_name: str = SPEC, test_size: float | int = TEST_SIZE
 ) -> DataFrame:
-    """Row and column counts of the train and test sides."""
-    spec = load_spec(spark, tables_dir, spec_name)
-    labelled = split_exact(records(read_table(spark, tables_dir, "bronze_houses")), test_size, seed)
-    return labelled.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.lit(len(spec.outputs)).cast("int").alias("n_columns")
-    )
+    """Row and column counts of the train and test sides; counts the rows, splits none."""
+    n_columns = len(load_spec(spark, tables_dir, spec_name).outputs)
+    n = read_table(spark, tables_dir, "bronze_houses").count()
+    n_test = test_quota(test_size, n)
+    sides = [("train", n - n_test, n_columns), ("test", n_test, n_columns)]
+    return spark.createDataFrame(sides, "split string, n_rows long, n_columns int")
 
 
 def save_training_sets(

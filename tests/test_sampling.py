@@ -76,3 +76,13 @@ def test_split_fails_when_a_side_is_empty(spark, n, test_size):
     df = spark.range(n)
     with pytest.raises(ValueError):
         split_exact(df, test_size, 42)
+
+
+def test_choosing_rows_shuffles_only_the_boundary_bucket(spark):
+    # Made-up rows with a hot group of copies; a null group is sampled like any other.
+    df = spark.range(4000).select(F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("g"), (F.col("id") % 9).alias("v"))
+    sizes = {r["g"]: r["count"] for r in sample_exact(df, 0.25, 42, group_cols=["g"]).groupBy("g").count().collect()}
+    assert sizes == {None: 250, 1: 250, 2: 250, 3: 250}
+    elsewhere = split_exact(df, 0.5, 42)._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "shiftright" in elsewhere
+    assert not any(step in elsewhere for step in ("Aggregate", "Window", "Repartition", "Join"))
