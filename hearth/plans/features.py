@@ -15,7 +15,7 @@ from hearth.operators.features import (
 from hearth.operators.sampling import sample_exact, split_exact, test_quota
 from hearth.operators.stats import exact_medians, means, with_all_columns
 from hearth.plans import sql_parts as _sql
-from hearth.session import run_timestamp
+from hearth.session import run_dir, run_timestamp
 from hearth.sources.catalog import Namespace, replace_table
 from hearth.sources.tables import read_table, records
 
@@ -120,6 +120,14 @@ def sample_fraction(
     return sample_exact(read_table(spark, tables_dir, "landed_houses"), fraction, seed)
 
 
+def split_features(features: DataFrame, test_size: float | int = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """Feature rows with their split label; features are computed once and written, as splitting reads them repeatedly."""
+    spark = features.sparkSession
+    folder = run_dir(spark, "features")
+    features.write.parquet(folder)
+    return split_exact(spark.read.parquet(folder), test_size, seed)
+
+
 def training_rows(
     spark: SparkSession,
     tables_dir: str,
@@ -130,7 +138,7 @@ def training_rows(
 ) -> DataFrame:
     """Feature rows with their split label and one run timestamp (not written)."""
     features = preprocess_features(spark, tables_dir, spec_name)
-    labelled = split_exact(features, test_size, seed)
+    labelled = split_features(features, test_size, seed)
     stamp = created_at or run_timestamp()
     return labelled.withColumn("created_at", F.lit(stamp).cast("timestamp"))
 

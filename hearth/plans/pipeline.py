@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.operators.features import FeatureSpec, preprocess
-from hearth.operators.sampling import split_exact
-from hearth.plans.features import SEED, SPEC, TEST_SIZE, save_training_sets
+from hearth.plans.features import SEED, SPEC, TEST_SIZE, save_training_sets, split_features
 from hearth.plans.files import land_extracts
 from hearth.session import run_timestamp, shared_dir
 from hearth.sources.catalog import Namespace
@@ -86,7 +85,7 @@ def run_landing_to_training_sets(
 
     spec = FeatureSpec.from_table(read_table(spark, tables_dir, "feature_roles"), config.spec_name)
     features = preprocess(bronze.read(), spec)
-    labelled = split_exact(features, config.test_size, config.seed).withColumn(
+    labelled = split_features(features, config.test_size, config.seed).withColumn(
         "created_at", F.lit(run_time).cast("timestamp")
     )
     out = save_training_sets(spark, labelled, run_time, Namespace(config.catalog, config.schema))
