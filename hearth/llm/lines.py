@@ -1,15 +1,14 @@
 """Removal of boilerplate lines that spread over many sites.
 
 A line is boilerplate when it stands on at least ``min_sites`` distinct sites
-and in documents that otherwise differ.  The second condition leaves the lines
-of copied documents alone: those belong to whole-document deduplication, which
-keeps one document of each group.  Documents count as different when the
-smallest hash among their other lines differs; at least ``min_variety`` of a
-line's documents must.
+and in as many distinct texts.  However often a text is copied, it counts once, so
+the lines of a document that was merely copied to many sites stay: whole-document
+deduplication keeps one of the copies.  Texts are the same if their lines are;
+copies with a changed line are texts of their own.
 
-Distinct sites and documents are counted with HyperLogLog sketches, which merge
-by aggregation however often a line occurs.  Where the site estimate lies within
-``MARGIN`` of the threshold, the line's sites are counted exactly.
+Distinct sites and texts are counted with HyperLogLog sketches, which merge by
+aggregation however often a line occurs.  Where an estimate lies within
+``MARGIN`` of the threshold, both are counted exactly.
 
 Lines are compared without outer white space, by 64-bit hash; blank lines stay.
 
@@ -38,19 +37,14 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(WHITE)))
 
 
-def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
-    """Distinct lines of each document: line, site, company (smallest hash of the other lines)."""
-    d = docs.select(F.col(site).alias("site"), F.array_sort(F.array_distinct(line_hashes(F.col(text)))).alias("lines"))
-    first, second = F.get("lines", F.lit(0)), F.coalesce(F.get("lines", F.lit(1)), F.lit(0))
-    d = d.select("site", first.alias("first"), second.alias("second"), F.explode("lines").alias("line"))
-    company = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    return d.select("site", "line", company.alias("company"))
-
-
 def _occurrences(docs: DataFrame, doc_id: str, text: str, lines: DataFrame, *columns: Column) -> DataFrame:
-    """The given columns and ``line`` for every occurrence of ``lines``, however common one of them is."""
+    """The given columns and ``line`` for every occurrence of ``lines``, however common one of them is.
+
+    The columns are computed once a document and may refer to ``_hashes``, its lines' hashes.
+    """
     part = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(SPREAD)).cast("int").alias("part")
-    found = docs.select(*columns, part, F.explode(line_hashes(F.col(text))).alias("line"))
+    hashed = docs.withColumn("_hashes", line_hashes(F.col(text))).select(*columns, part, "_hashes")
+    found = hashed.withColumn("line", F.explode("_hashes")).drop("_hashes")
     parts = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     return found.join(parts, ["line", "part"], "left_semi").drop("part")
 
@@ -60,23 +54,24 @@ def boilerplate_lines(
     text: str = "text",
     site: str = "source",
     min_sites: int = 10,
-    min_variety: float = 0.5,
     doc_id: str = "doc_id",
 ) -> DataFrame:
     """Hashes of boilerplate lines (column ``line``)."""
-    lines = _lines(docs, text, site)
-    sites = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)), F.lit(0))
-    company = F.hll_sketch_estimate(F.hll_sketch_agg("company", SKETCH_LOG2))
+    found = docs.select(F.col(site).alias("site"), F.array_sort(F.array_distinct(line_hashes(F.col(text)))).alias("lines"))
+    lines = found.select("site", F.xxhash64("lines").alias("key"), F.explode("lines").alias("line"))
+    sites, texts = (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LOG2)), F.lit(0)) for c in ("site", "key"))
     spread = (
         lines.groupBy("line")
-        .agg(F.count("*").alias("n"), sites.alias("sites"), company.alias("companies"))
+        .agg(F.count("*").alias("n"), sites.alias("sites"), texts.alias("texts"))
         .where(F.col("n") >= min_sites)
-        .where(F.col("sites") >= min_sites * (1 - MARGIN))
-        .where(F.col("companies") >= min_variety * F.col("n"))
+        .select("line", F.least("sites", "texts").alias("least"))
+        .where(F.col("least") >= min_sites * (1 - MARGIN))
     )
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = _occurrences(docs, doc_id, text, spread.where(~sure), F.col(site).alias("site"))
-    counted = near.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    sure = F.col("least") > min_sites * (1 + MARGIN)
+    key = F.xxhash64(F.array_sort(F.array_distinct("_hashes"))).alias("key")
+    near = _occurrences(docs, doc_id, text, spread.where(~sure), F.col(site).alias("site"), key)
+    counted = near.groupBy("line").agg(F.countDistinct("site").alias("sites"), F.countDistinct("key").alias("texts"))
+    counted = counted.where(F.least("sites", "texts") >= min_sites)
     return spread.where(sure).select("line").unionByName(counted.select("line"))
 
 

@@ -86,6 +86,16 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
         assert out[i]["gone"] == (i < 60)
 
 
+def test_boilerplate_goes_despite_hot_copies_and_shared_lines(spark):
+    rng = random.Random(12)
+    texts = _texts(rng, 13)
+    rows = [(i, f"Site menu\n{t}\nAbout us\nAll rights reserved", f"site{i}") for i, t in enumerate(texts[:12])]
+    rows += [(100 + i, f"{texts[12]}\nAbout us", f"site{i % 12}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in lines.remove_lines(docs, lines.boilerplate_lines(docs)).collect()}
+    assert out == {i: texts[min(i, 12)] for i, *_ in rows}
+
+
 def test_shards_are_even_and_positions_gapless(spark):
     sizes = {s: (s % 7) * 100 for s in range(shards.SLOTS)}
     first = shards.plan_map(sizes, 10)
