@@ -125,6 +125,18 @@ def test_filter_entries_apply_from_addition_to_removal(spark):
     assert len(judged) == len(rows) and all(len(r["matches"]) == r["pattern"] for r in judged)
 
 
+def test_filter_paths_match_at_any_depth_and_in_any_case(spark):
+    changes = [("ads", p, "2025-01-01", "add") for p in ("example.com/a/b/c/d", "b.org/Ads")]
+    intervals = urls.validity_intervals(spark.createDataFrame(changes, "list string, pattern string, changed_at string, action string"))
+    rows = [
+        ("http://example.com/a/b/c/d/e?q", 1), ("http://example.com/a/b/c", 0), ("http://example.com/a/b/c/dd", 0),
+        ("http://b.org/ads/x", 1), ("HTTP://B.org/ADS", 1), ("http://b.org", 0),
+    ]
+    captures = spark.createDataFrame([(u, "2025-02-01", n) for u, n in rows], "url string, fetched_at string, n int")
+    judged = urls.judge_captures(captures, intervals).collect()
+    assert len(judged) == len(rows) and all(len(r["matches"]) == r["n"] for r in judged)
+
+
 def test_search_finds_the_nearest_despite_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 8)).round(3)
