@@ -28,20 +28,31 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with ``_key``, which only rows with the same id and text share; null ids come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn("_key", key)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """One row of each near-duplicate group: that with the smallest id."""
     bound_text_batches(spark)
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, doc_id="_key")
+    keys = groups.groupBy(F.col("doc_id").alias("_key"), "component_id").agg(F.count("*").alias("n"))
+    first, repeated = F.col("_key") == F.col("component_id"), F.col("n") > 1
+    single = keyed.join(keys.where(~first | repeated).select("_key"), "_key", "left_anti").select(*docs.columns)
+    several = keyed.join(keys.where(first & repeated).select("_key"), "_key", "left_semi")
+    return single.unionByName(several.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages don't make up a twentieth of."""
     bound_text_batches(spark)
-    found = contamination.find_windows(docs, read_table(spark, sf_dir, "benchmark"))
-    rejected = found.where(contamination.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = contamination.find_windows(keyed, read_table(spark, sf_dir, "benchmark"), doc_id="_key")
+    rejected = found.where(contamination.is_contaminated(F.col("n_hit"), F.col("n_words")))
+    return keyed.join(rejected.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
