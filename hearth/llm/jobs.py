@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import bpe, contamination, lines, neighbours, shards, simhash, suffix_tree, toxicity
-from hearth.session import bound_text_batches
+from hearth.session import bound_text_batches, run_dir
 from hearth.sources.tables import read_table
 
 
@@ -65,7 +65,8 @@ def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 40) ->
         shards.slot_of(F.col("doc_id")).alias("vslot"),
     )
     slot_map = shards.plan_map(shards.slot_bytes(records), n_shards)
-    placed = shards.place(records, shards.map_frame(spark, slot_map), order="doc_id")
+    maps = shards.save_map(spark, f"{run_dir(spark, 'shard_documents')}/slot_map", slot_map)
+    placed = shards.place(records, maps, order="doc_id")
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "vslot",

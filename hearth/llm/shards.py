@@ -4,7 +4,8 @@ Each record's key hashes into one of ``SLOTS`` virtual slots, for good.  A small
 versioned map says which shard holds which slot.  ``plan_map`` lays out a first
 map from the bytes per slot; ``rebalance`` edits it when the corpus or the
 number of shards has changed, moving few slots.  Records never move between
-slots, so only the moved slots' records are rewritten.
+slots, so only the moved slots' records are rewritten.  ``save_map`` appends each
+version to a table, and ``place`` follows one of them.
 
 Law kept: the shards' byte totals are near equal, up to the size of one slot.
 
@@ -66,18 +67,29 @@ def rebalance(slot_map: list[int], sizes: dict[int, int], shards: int, slack: fl
 
 
 def map_frame(spark: SparkSession, slot_map: list[int], version: int = 1) -> DataFrame:
-    """A map as a table: version, vslot, shard.  Append versions to keep their history."""
+    """A map as a table: version, vslot, shard."""
     slots = spark.range(len(slot_map)).select(F.col("id").cast("int").alias("vslot"))
     shard = F.element_at(F.lit(slot_map), F.col("vslot") + 1)
     return slots.select(F.lit(version).alias("version"), "vslot", shard.alias("shard"))
 
 
-def place(records: DataFrame, slot_map: DataFrame, order: str) -> DataFrame:
+def save_map(spark: SparkSession, path: str, slot_map: list[int], version: int = 1) -> DataFrame:
+    """Append a version to the table of maps at ``path``, and return the table with all versions."""
+    map_frame(spark, slot_map, version).coalesce(1).write.mode("append").parquet(path)  # one row per virtual slot
+    return spark.read.parquet(path)
+
+
+def place(records: DataFrame, slot_map: DataFrame, order: str, version: int | None = None) -> DataFrame:
     """Shard and position of each record; positions run from 0 without gaps in each shard.
 
+    ``slot_map`` may hold several versions; the latest counts unless ``version`` names one.
     Records are numbered within their virtual slot, and slots of a shard follow
     one another, so no task orders a whole shard.
     """
+    if version is None:
+        slot_map = slot_map.join(F.broadcast(slot_map.agg(F.max("version").alias("version"))), "version")
+    else:
+        slot_map = slot_map.where(F.col("version") == version)
     counts = records.groupBy("vslot").count().join(slot_map, "vslot")
     before = Window.partitionBy("shard").orderBy("vslot").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("vslot", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))

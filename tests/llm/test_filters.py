@@ -111,6 +111,18 @@ def test_shards_are_even_and_positions_gapless(spark):
     assert all(positions == list(range(len(positions))) for _, positions in placed.collect())
 
 
+def test_records_follow_one_version_of_the_stored_map(spark, tmp_path):
+    sizes = dict.fromkeys(range(shards.SLOTS), 1)
+    first = shards.plan_map(sizes, 4)
+    second = shards.rebalance(first, sizes, 5)
+    shards.save_map(spark, str(tmp_path / "maps"), first)
+    maps = shards.save_map(spark, str(tmp_path / "maps"), second, version=2)
+    records = spark.range(300).select("id", shards.slot_of(F.col("id")).alias("vslot"))
+    for version, expected in ((None, second), (1, first), (2, second)):
+        placed = shards.place(records, maps, "id", version).collect()
+        assert len(placed) == 300 and all(r["shard"] == expected[r["vslot"]] for r in placed)
+
+
 def test_filter_entries_apply_from_addition_to_removal(spark):
     changes = [("ads", "ads.example.com", d, a) for d, a in (("2025-01-01", "add"), ("2025-02-01", "remove"), ("2025-03-01", "add"))]
     changes += [("ads", "b.org/x", "2025-01-01", "add"), ("ads", None, "2025-01-01", "add")]
