@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, contamination, lines, neighbours, shards, simhash, suffix_tree, toxicity
+from hearth.llm import (
+    bpe,
+    contamination,
+    languages,
+    lexical,
+    lines,
+    neighbours,
+    resampling,
+    shards,
+    simhash,
+    suffix_tree,
+    toxicity,
+)
 from hearth.session import bound_text_batches, run_dir
 from hearth.sources.tables import read_table
 
@@ -98,3 +110,25 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    docs, held_out = _documents(spark, tables_dir), _fold("doc_id", 4) == 2
+    known = languages.learn(docs.where(~held_out), "text", "lang")
+    told = docs.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), known).alias("told"))
+    return told.select(
+        "doc_id", "held_out", F.col("told.name").alias("lang_pred"), F.col("told.margin").alias("score"),
+        languages.language_or_none(F.col("told")).isNotNull().alias("accepted"),
+    )
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents drawn so that they resemble the benchmark; every document with its score."""
+    target = read_table(spark, tables_dir, "benchmark")
+    return resampling.resample(_documents(spark, tables_dir), target, run_dir(spark, "documents_like_benchmark"))
