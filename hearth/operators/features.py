@@ -67,6 +67,10 @@ class FeatureSpec:
         rows = [r.asDict() for r in roles_table.where(F.col("spec_name") == name).collect()]
         return cls.from_rows(name, rows)
 
+    def without_target(self) -> "FeatureSpec":
+        """The spec for rows whose target isn't known."""
+        return FeatureSpec(self.name, tuple(r for r in self.roles if r.role != "target"))
+
     @property
     def outputs(self) -> list[FeatureRole]:
         out = [r for r in self.roles if r.output_order is not None]

@@ -14,6 +14,9 @@ Null keys never match, so null-key rows bypass the join entirely: they are
 the rows most likely to pile up under one key, and a join would send them
 all to one task.
 
+``merge_rows`` is a merge with choices: which matched rows are updated, and whether
+new keys are added and missing ones deleted.  It records only real changes.
+
 ``replay_loads`` gives the same result as running ``upsert`` once per batch
 in order, for any number of batches, in a single pass: each key's rows are
 only compared with that key's own rows in earlier batches.
@@ -21,7 +24,7 @@ only compared with that key's own rows in earlier batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +36,8 @@ from hearth.sources.tables import KEY
 VERSION = "_commit_version"
 TIMESTAMP = "_commit_timestamp"
 CHANGE_TYPE = "_change_type"
+# Marks rows of a merged table that stand among its change rows.
+CURRENT = "current"
 
 
 class AmbiguousMatchError(ValueError):
@@ -121,20 +126,68 @@ def insert_new_keys(target: DataFrame, source: DataFrame, key: str = KEY) -> Dat
 
 
 def latest_per_key(
-    rows: DataFrame, order: Sequence[str], key: str = KEY, keep: Sequence[str] | None = None
+    rows: DataFrame, order: Sequence[str], key: str | Sequence[str] = KEY, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Per non-null key, the row with the greatest ``order`` tuple.
+    """Per non-null key (of one column or several), the row with the greatest ``order`` tuple.
 
     ``max_by`` aggregates partially on every executor, so a key with very
     many rows is reduced before the shuffle.
     """
     keep = list(keep if keep is not None else rows.columns)
-    best = rows.where(_c(key).isNotNull()).groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    best = rows.dropna(subset=keys).groupBy(*keys).agg(
         F.max_by(F.struct(*[_c(c) for c in keep]), F.struct(*[_c(c) for c in order])).alias("_best")
     )
     return best.select(*[F.col(f"_best.`{c}`").alias(c) for c in keep])
 
 
+def merge_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    when: Callable[[Column, Column], Column] | None = None,
+    insert: bool = False,
+    delete: bool = False,
+) -> DataFrame:
+    """The merged table and its change rows in one frame, told apart by ``_change_type``.
+
+    ``source`` holds one row per key.  A target row takes the values of the source row
+    with its keys if ``when(old, new)`` holds for the two rows (structs), by default if
+    that changes any value; columns that the source lacks keep theirs.  Each target row
+    is judged on its own.  With ``insert``, source rows that match nothing are added;
+    with ``delete``, target rows that match nothing go.  Null keys match nothing; between
+    values, null equals null and NaN equals NaN.
+
+    Rows of the merged table are marked ``current``; updated, added and deleted rows have
+    change rows besides.
+    """
+    cols, types = merged_columns(target, source), _types(target, source)
+    on = [f"_k{i}" for i in range(len(keys))]
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*[_c(c) for c in cols]).alias(name)
+        return _aligned(rows, cols, types).select(*[_c(k).alias(n) for k, n in zip(keys, on)], row)
+
+    def marked(*rows: tuple[Column, str]) -> Column:
+        return F.array(*[F.struct(row.alias("row"), F.lit(kind).alias(CHANGE_TYPE)) for row, kind in rows])
+
+    t, s = keyed(target, "_old"), keyed(source, "_new")
+    old, new = F.col("_old"), F.col("_new")
+    taken = set(source.columns) - set(keys)
+    merged = F.struct(*[_c(c, "_new" if c in taken else "_old").alias(c) for c in cols])
+    changes = when(old, new) if when else ~merged.eqNullSafe(old)
+    alone = marked((old, "delete" if delete else CURRENT))
+    images = marked((merged, CURRENT), (old, "update_preimage"), (merged, "update_postimage"))
+    judged = F.when(new.isNull(), alone).when(changes, images).otherwise(marked((old, CURRENT)))
+    no_key = F.greatest(*[F.col(n).isNull() for n in on], F.lit(False))
+    out = t.dropna(subset=on).join(s.dropna(subset=on), on, "left").select(judged.alias("_rows"))
+    out = out.unionByName(t.where(no_key).select(alone.alias("_rows")))
+    if insert:
+        added = s.join(t.dropna(subset=on), on, "left_anti")
+        out = out.unionByName(added.select(marked((new, CURRENT), (new, "insert")).alias("_rows")))
+    return out.select(F.inline("_rows")).select("row.*", CHANGE_TYPE)
+
+
 def replay_loads(
     rows: DataFrame,
     version_col: str = VERSION,

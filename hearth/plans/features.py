@@ -12,12 +12,13 @@ from hearth.operators.features import (
     preprocess,
     validate_spec_table,
 )
+from hearth.operators.merge import latest_per_key
 from hearth.operators.sampling import sample_exact, split_exact, test_quota
 from hearth.operators.stats import exact_medians, means, with_all_columns
 from hearth.plans import sql_parts as _sql
 from hearth.session import run_dir, run_timestamp
 from hearth.sources.catalog import Namespace, replace_table
-from hearth.sources.tables import read_table, records
+from hearth.sources.tables import read_table, record_columns, records
 
 SPEC = "price_features_v1"
 SEED = 42
@@ -36,10 +37,15 @@ def statistic_columns(spec: FeatureSpec) -> list[str]:
     return [*spec.numeric, *sources, spec.target]
 
 
-def preprocess_features(spark: SparkSession, tables_dir: str, spec_name: str = SPEC) -> DataFrame:
-    """Feature rows of the keyed raw table per the spec (statistics over all rows)."""
+def preprocess_features(
+    spark: SparkSession, tables_dir: str, spec_name: str = SPEC, raw_table: str | None = None
+) -> DataFrame:
+    """Feature rows of the keyed raw table per the spec (statistics over all rows).
+
+    ``raw_table`` names a catalog table to read instead of the folder's keyed table.
+    """
     spec = load_spec(spark, tables_dir, spec_name)
-    return preprocess(read_table(spark, tables_dir, "bronze_houses"), spec)
+    return preprocess(spark.table(raw_table) if raw_table else read_table(spark, tables_dir, "bronze_houses"), spec)
 
 
 def validate_feature_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +134,18 @@ def split_features(features: DataFrame, test_size: float | int = TEST_SIZE, seed
     return split_exact(spark.read.parquet(folder), test_size, seed)
 
 
+def prepare_scoring_features(spark: SparkSession, tables_dir: str, spec_name: str = SPEC) -> DataFrame:
+    """Feature rows, without the target, of every house's newest landed record.
+
+    Missing values are filled with the keyed table's statistics, as in training, so a
+    house's features don't depend on what else has landed.
+    """
+    spec = load_spec(spark, tables_dir, spec_name).without_target()
+    landed = read_table(spark, tables_dir, "landed_houses")
+    newest = latest_per_key(landed, ("recorded_at", "landed_at", "file_id", "line_no"), spec.key, record_columns(landed))
+    return preprocess(newest, spec, stats_from=read_table(spark, tables_dir, "bronze_houses"))
+
+
 def training_rows(
     spark: SparkSession,
     tables_dir: str,
@@ -135,9 +153,10 @@ def training_rows(
     test_size: float | int = TEST_SIZE,
     seed: int = SEED,
     created_at=None,
+    raw_table: str | None = None,
 ) -> DataFrame:
     """Feature rows with their split label and one run timestamp (not written)."""
-    features = preprocess_features(spark, tables_dir, spec_name)
+    features = preprocess_features(spark, tables_dir, spec_name, raw_table)
     labelled = split_features(features, test_size, seed)
     stamp = created_at or run_timestamp()
     return labelled.withColumn("created_at", F.lit(stamp).cast("timestamp"))
@@ -174,10 +193,11 @@ def prepare_training_sets(
     tables_dir: str,
     spec_name: str = SPEC,
     namespace: Namespace = Namespace(),
+    raw_table: str | None = None,
 ) -> DataFrame:
     """Features, 80/20 split with seed 42, train and test tables overwritten."""
     stamp = run_timestamp()
-    labelled = training_rows(spark, tables_dir, spec_name, created_at=stamp)
+    labelled = training_rows(spark, tables_dir, spec_name, created_at=stamp, raw_table=raw_table)
     out = save_training_sets(spark, labelled, stamp, namespace)
     cols = [c for c in labelled.columns if c not in ("split", "created_at")]
     return out.select(*cols, "split", "created_at")
@@ -187,6 +207,11 @@ def prepare_training_sets(
 
 PREPROCESS_FEATURES_SQL = _sql.preprocess("SELECT * FROM bronze_houses")
 
+_NEWEST = _sql.newest("landed_houses", ("recorded_at", "landed_at", "file_id", "line_no"))
+PREPARE_SCORING_FEATURES_SQL = (
+    f"SELECT * EXCLUDE (sale_price) FROM ({_sql.preprocess(_NEWEST, 'SELECT * FROM bronze_houses')})"
+)
+
 VALIDATE_FEATURE_SPEC_SQL = """
 SELECT spec_name, column_name, role,
   CASE WHEN column_name IN (SELECT column_name FROM (DESCRIBE bronze_houses)) THEN 'present'

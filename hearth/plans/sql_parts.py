@@ -7,6 +7,8 @@ can compare the two.  They are specifications, not an execution path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 # Record columns of the house tables, in table order.
 RECORD_COLUMNS = (
     "house_id", "recorded_at", "ms_sub_class", "ms_zoning", "lot_frontage", "lot_area", "street",
@@ -79,16 +81,25 @@ def snapshot(where: str) -> str:
     return f"SELECT {COLS} FROM (SELECT *, unnest(range(CAST(_n AS BIGINT))) AS _i FROM ({snapshot_counts(where)}))"
 
 
+def newest(table: str, order: Sequence[str]) -> str:
+    """The record columns of every house's row that comes last in ``order`` (nulls lowest)."""
+    last = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (
+        f"SELECT {COLS} FROM {table} WHERE house_id IS NOT NULL "
+        f"QUALIFY row_number() OVER (PARTITION BY house_id ORDER BY {last}) = 1"
+    )
+
+
 def latest_snapshot() -> str:
     return snapshot("_commit_version <= (SELECT max(_commit_version) FROM house_history)")
 
 
-def preprocess(source: str) -> str:
-    """Feature rows of the first price spec over ``source``."""
+def preprocess(source: str, stats: str = "SELECT * FROM _src") -> str:
+    """Feature rows of the first price spec over ``source``, filled with the statistics of ``stats``."""
     cats = ", ".join("coalesce(mas_vnr_type, 'None') AS mas_vnr_type" if c == "mas_vnr_type" else c for c in CATEGORICAL_V1)
     lot = parse("lot_frontage")
     return (
-        f"WITH _src AS ({source}), _stats AS (SELECT avg({lot}) AS _m FROM _src) "
+        f"WITH _src AS ({source}), _stats AS (SELECT avg({lot}) AS _m FROM ({stats})) "
         f"SELECT {cats}, coalesce({lot}, _stats._m) AS lot_frontage, lot_area, overall_qual, "
         f"overall_cond, year_built, year_remod_add, coalesce({no_nan('mas_vnr_area')}, 0.0) AS mas_vnr_area, "
         f"total_bsmt_sf, gr_liv_area, garage_cars, sale_price, CAST(house_id AS VARCHAR) AS house_id "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import run_dir
-from hearth.sources.tables import read_table, table_path
+from hearth.sources.tables import read_table, stream_source
 from hearth.streaming.landing import monthly_listing_counts
 
 
@@ -13,10 +13,7 @@ def stream_monthly_listing_counts(spark: SparkSession, tables_dir: str) -> DataF
     """Rows, distinct revisions and top price per month of record time, from a stream of landed rows."""
     landed = read_table(spark, tables_dir, "landed_houses")
     root = run_dir(spark, "stream_monthly_listing_counts")
-    # A stream reads folders: the table's own, or the one that holds the table as a single file.
-    path = table_path(tables_dir, "landed_houses")
-    single = all(f.endswith("/landed_houses.parquet") for f in landed.inputFiles())
-    source, name = (tables_dir, "landed_houses.parquet") if single else (path, None)
+    source, name = stream_source(spark, tables_dir, "landed_houses")
     return monthly_listing_counts(spark, source, f"{root}/sink", f"{root}/checkpoint", landed.schema, file_glob=name)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,30 @@ class Namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(spark)}")
 
 
+# Where each environment keeps its tables.
+ENVIRONMENTS = {name: Namespace(name) for name in ("dev", "acc", "prd")}
+
+
+def namespace_of(environment: str, environments: Mapping[str, Namespace] = ENVIRONMENTS) -> Namespace:
+    """The namespace of an environment; an undefined one is an error."""
+    if environment not in environments:
+        raise ValueError(f"environment {environment!r} is not defined; defined are {', '.join(sorted(environments))}")
+    return environments[environment]
+
+
+def publish(spark: SparkSession, ns: Namespace, name: str, folder: str) -> str:
+    """Point the table ``name`` at the parquet rows in ``folder``; returns its qualified name."""
+    ns.ensure(spark)
+    fq = ns.table(spark, name)
+    if spark.catalog.tableExists(fq) and spark.table(fq).dtypes == spark.read.parquet(folder).dtypes:
+        spark.sql(f"ALTER TABLE {fq} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(fq)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {fq}")  # the files stay
+        spark.catalog.createTable(fq, path=folder, source="parquet")
+    return fq
+
+
 def _fresh(folder: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     return f"{folder}/{stamp}_{uuid.uuid4().hex[:12]}"
@@ -102,10 +127,4 @@ def replace_table(
         "_commit_timestamp", F.lit(stamp).cast("timestamp")
     )
     feed.write.parquet(f"{changes}/v{version:08d}_{uuid.uuid4().hex[:8]}")
-    if known and spark.table(fq).dtypes == new_rows.dtypes:
-        spark.sql(f"ALTER TABLE {fq} SET LOCATION '{data_dir}'")
-        spark.catalog.refreshTable(fq)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {fq}")
-        spark.catalog.createTable(fq, path=data_dir, source="parquet")
-    return fq
+    return publish(spark, ns, name, data_dir)

@@ -31,6 +31,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder that a stream of a table's files reads, and the file's name if the table is a single one."""
+    files = read_table(spark, tables_dir, name).inputFiles()
+    if files and all(f.endswith(f"/{name}.parquet") for f in files):
+        return tables_dir, f"{name}.parquet"
+    return table_path(tables_dir, name), None
+
+
 def record_columns(df: DataFrame) -> list[str]:
     """The record columns of a landed, extract, keyed or history table."""
     drop = set(LANDING_COLUMNS) | set(CHANGE_COLUMNS) | set(EXTRACT_COLUMNS) | {

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "landing_files", "landed_houses", "provider_rows", "bronze_houses", "bronze_change_log", "house_history", "feature_roles",
+    "documents", "labels",
 )
 
 
