@@ -65,7 +65,9 @@ def merged_columns(target: DataFrame, source: DataFrame) -> list[str]:
 
 
 def _aligned(rows: DataFrame, cols: Sequence[str], types: dict) -> DataFrame:
-    have = set(rows.columns)
+    have = {f.name: f.dataType for f in rows.schema.fields}
+    if list(have.items()) == [(c, types[c]) for c in cols]:
+        return rows
     return rows.select(
         *[
             (_c(c).cast(types[c]) if c in have else F.lit(None).cast(types[c])).alias(c)
@@ -80,41 +82,43 @@ def _types(target: DataFrame, source: DataFrame) -> dict:
     return types
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
-    """Merge ``source`` into ``target`` on ``key``; see the module docstring.
+def upsert_changes(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> DataFrame:
+    """Change rows of merging ``source`` into ``target`` on ``key``; see the module docstring.
 
-    A target row matched by several source rows fails the merge before anything
-    is built.  The change rows read only the matched part of the target.
+    ``target`` needs to hold no more than the rows whose key is in ``source``.  A target row
+    matched by several source rows fails the merge before anything is built.
     """
-    cols = merged_columns(target, source)
-    types = _types(target, source)
-    source_cols = set(source.columns)
-    t = _aligned(target, cols, types)
+    cols, types = merged_columns(target, source), _types(target, source)
+    t = _aligned(target, cols, types).where(_c(key).isNotNull())
     s = _aligned(source, cols, types)
-    t_keyed, t_null = t.where(_c(key).isNotNull()), t.where(_c(key).isNull())
-    s_keyed, s_null = s.where(_c(key).isNotNull()), s.where(_c(key).isNull())
-    s_keys = s_keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n_src"))
     if check:
-        repeated = s_keys.where("_n_src > 1").join(t_keyed.select(key), key, "left_semi").select(key).first()
-        if repeated is not None:
-            raise AmbiguousMatchError(f"several source rows match the target rows with key {repeated[0]}")
-    untouched = t_keyed.join(s_keys, key, "left_anti")
-    pairs = t_keyed.alias("t").join(s_keyed.alias("s"), _c(key, "t") == _c(key, "s"), "inner")
-    post = [
-        _c(c, "s" if c in source_cols and c != key else "t").alias(c) for c in cols
-    ]
-    old = [_c(c, "t").alias(c) for c in cols]
-    matched_keys = t_keyed.select(key).join(s_keys, key, "left_semi").distinct()
-    inserts = s_keyed.join(matched_keys, key, "left_anti").unionByName(s_null)
-    table = untouched.unionByName(pairs.select(*post)).unionByName(inserts).unionByName(t_null)
-    # Both images of an update come from one pass over the matched rows.
-    images = F.array(
-        F.struct(*old, F.lit("update_preimage").alias(CHANGE_TYPE)),
-        F.struct(*post, F.lit("update_postimage").alias(CHANGE_TYPE)),
+        repeated = s.where(_c(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        # Most batches hold each key once and need no look at the table.
+        matched = None if repeated.isEmpty() else repeated.join(t.select(key), key, "left_semi").select(key).first()
+        if matched is not None:
+            raise AmbiguousMatchError(f"several source rows match the target rows with key {matched[0]}")
+    old, new = F.struct("t.*"), F.struct("s.*")
+    kept = set(cols) - set(source.columns)
+    post = F.struct(*[_c(c, "t" if c in kept else "s").alias(c) for c in cols]) if kept else new
+
+    def images(*rows: tuple[Column, str]) -> Column:
+        return F.array(*[F.struct(row.alias("row"), F.lit(kind).alias(CHANGE_TYPE)) for row, kind in rows])
+
+    kinds = F.when(_c(key, "t").isNull(), images((new, "insert"))).otherwise(
+        images((old, "update_preimage"), (post, "update_postimage"))
     )
-    updates = pairs.select(F.explode(images).alias("_image")).select("_image.*")
-    changes = updates.unionByName(inserts.withColumn(CHANGE_TYPE, F.lit("insert")))
-    return MergeResult(table, changes)
+    keyed = s.where(_c(key).isNotNull()).alias("s").join(t.alias("t"), _c(key, "s") == _c(key, "t"), "left")
+    changes = keyed.select(F.inline(kinds)).select("row.*", CHANGE_TYPE)
+    return changes.unionByName(s.where(_c(key).isNull()).withColumn(CHANGE_TYPE, F.lit("insert")))
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str = KEY, check: bool = True) -> MergeResult:
+    """Merge ``source`` into ``target`` on ``key``; see the module docstring."""
+    changes = upsert_changes(target, source, key, check)
+    t = _aligned(target, merged_columns(target, source), _types(target, source))
+    stays = t.where(_c(key).isNotNull()).join(source.select(key).dropna().distinct(), key, "left_anti")
+    written = changes.where(F.col(CHANGE_TYPE) != "update_preimage").drop(CHANGE_TYPE)
+    return MergeResult(stays.unionByName(t.where(_c(key).isNull())).unionByName(written), changes)
 
 
 def insert_new_keys(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:

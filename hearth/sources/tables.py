@@ -8,6 +8,8 @@ table's schema, not hard-coded, so a table that gained a column (such as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = "house_id"
 
@@ -54,6 +56,11 @@ def records(df: DataFrame) -> DataFrame:
     return df.select(*record_columns(df))
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types; those that ``df`` lacks are null."""
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def string_columns(df: DataFrame, cols=None) -> list[str]:
     cols = df.columns if cols is None else cols
     types = dict(df.dtypes)
