@@ -5,9 +5,10 @@ evidence.  Besides a weight per term the model learns a small vector per term;
 the products of the vectors score pairs of terms, which catches texts whose
 words are harmless one by one.
 
-The model is fitted on at most ``max_rows`` labelled texts and on the
-``vocabulary`` terms that tell the labels apart best, so its size doesn't depend
-on the corpus; scoring reads whole texts wherever they lie.
+The model is fitted on at most ``max_rows`` labelled texts.  It knows the terms that
+tell the labels apart alone and, for toxic texts which these don't explain, those that
+do so in pairs: an insult may lie in two words that are neutral each.  Scoring reads
+whole texts wherever they lie.
 
 Edge cases: null and empty texts score as texts without known terms; rows
 without label or text take no part in the fit; without any labelled row every
@@ -28,8 +29,10 @@ from pyspark.sql import functions as F
 PREFIXES = (4, 5, 6)
 # Labelled texts that a model is fitted on at most.
 MAX_ROWS = 12_000
-# Log-likelihood that a term must add to be known; keeps out terms that go with a label by chance.
+# Log-likelihood that a term must add to be known, and texts that it must occur in; keeps out terms that go with a
+# label by chance.
 MIN_GAIN = 8.0
+MIN_TEXTS = 3
 # Texts with at least this score count as toxic.
 TOXIC = 0.3
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).lower()
@@ -53,39 +56,93 @@ def hashed_terms(text: bytes | None) -> set[int]:
     return known
 
 
-def fit(
-    labelled: DataFrame, text: str, label: str, max_rows: int = MAX_ROWS, vocabulary: int = 2_000, factors: int = 4
-) -> Model:
-    """Fit a model to (text, label 0/1) rows; of more than ``max_rows``, those with the lowest hashes are used."""
+class _Sample:
+    """Labelled texts as terms: text ``row[i]`` holds term ``term[i]``, a place in ``terms``."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray):
+        self.terms, self.term = np.unique(hashes, return_inverse=True)
+        self.row = np.repeat(np.arange(len(sizes)), sizes)
+        self.toxic = toxic
+
+    def telling(self) -> np.ndarray:
+        """Terms that tell the labels apart alone."""
+        n = np.bincount(self.term, minlength=len(self.terms))
+        k = np.bincount(self.term, self.toxic[self.row], len(self.terms))
+        return np.flatnonzero((n >= MIN_TEXTS) & (_gain(n, k, self.toxic.mean()) >= MIN_GAIN))
+
+    def telling_pairs(self, missed: np.ndarray) -> np.ndarray:
+        """Terms of pairs that tell the missed toxic texts from clean ones together, whatever each says alone."""
+        found: list[int] = []
+        clean = self.toxic == 0
+        rate = missed.sum() / (missed.sum() + clean.sum())
+        while missed.sum() >= MIN_TEXTS:
+            often = np.bincount(self.term[missed[self.row]], minlength=len(self.terms)) >= MIN_TEXTS
+            terms = np.flatnonzero(often)
+            k, n = (self._together(terms, texts) for texts in (missed, clean))
+            gain = np.triu(np.where(k >= MIN_TEXTS, _gain(n + k, k, rate), 0), 1)
+            # The more pairs there are, the more of them seem to tell the labels apart by chance.
+            if not len(terms) or gain.max() < MIN_GAIN + 2 * np.log(len(terms)):
+                break
+            pair = terms[list(np.unravel_index(gain.argmax(), gain.shape))]
+            found.extend(pair)
+            held = np.bincount(self.row[np.isin(self.term, pair)], minlength=len(missed))
+            missed = missed & (held < 2)
+        return np.array(found, dtype=np.int64)
+
+    def _together(self, terms: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """In how many of the texts each two of the terms occur together."""
+        place = np.full(len(self.terms), -1)
+        place[terms] = np.arange(len(terms))
+        used = texts[self.row] & (place[self.term] >= 0)
+        row, column = self.row[used], place[self.term[used]]
+        out = np.zeros((len(terms), len(terms)), np.float32)
+        for start in range(0, len(texts), 512):
+            part = slice(*np.searchsorted(row, [start, start + 512]))
+            held = np.zeros((512, len(terms)), np.float32)
+            held[row[part] - start, column[part]] = 1
+            out += held.T @ held
+        return out
+
+    def model(self, known: np.ndarray, factors: int) -> Model:
+        """A machine fitted on the given terms alone."""
+        place = np.full(len(self.terms), -1)
+        place[known] = np.arange(len(known))
+        used = place[self.term] >= 0
+        return _descend(self.terms[known], self.row[used], place[self.term[used]], self.toxic, factors)
+
+
+def _gain(n: np.ndarray, k: np.ndarray, rate: float) -> np.ndarray:
+    """Log-likelihood added by knowing that k of the n texts with a term are toxic, where ``rate`` of all are."""
+    share = k / np.maximum(n, 1)
+    return k * np.log(np.maximum(share, 1e-9) / rate) + (n - k) * np.log(np.maximum(1 - share, 1e-9) / (1 - rate + 1e-9))
+
+
+def fit(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_ROWS, factors: int = 4) -> Model:
+    """Fit a model to (text, label 0/1) rows; of more than ``max_rows``, those with the lowest hashes are used.
+
+    The driver holds the hashed terms of these texts.
+    """
 
     @F.pandas_udf("array<long>")
     def terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(hashed_terms(t)))
 
-    rows = (
-        labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-        .groupBy(F.xxhash64(text).alias("h"))
-        .agg(F.max(label).cast("int").alias("y"), F.first(text).alias("t"))
-        .orderBy("h")
-        .limit(max_rows)
-        .select("y", terms(F.col("t").cast("binary")).alias("terms"))
-        .checkpoint()
+    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("h"), F.col(label).cast("int").alias("y"), terms(F.col(text).cast("binary")).alias("terms")
     )
-    total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0))).first()
-    if not toxic:
+    # Texts have become terms before they meet.
+    distinct = rows.groupBy("h").agg(F.max("y").alias("y"), F.first("terms").alias("terms")).orderBy("h").limit(max_rows)
+    table = distinct.select("y", "terms").toArrow()
+    toxic = table.column("y").to_numpy().astype(float)
+    if not toxic.any():
         return Model(np.empty(0, np.int64), -50.0, np.empty(0), np.empty((0, factors)))
-    rate = toxic / total
-    by_term = rows.select("y", F.explode("terms").alias("term")).groupBy("term")
-    seen = by_term.agg(F.count("*").alias("n"), F.sum("y").alias("k")).where("n >= 3")
-    share = F.col("k") / F.col("n")
-    gain = F.col("k") * F.log(F.greatest(share, F.lit(1e-9)) / rate) + (F.col("n") - F.col("k")) * F.log(
-        F.greatest(1 - share, F.lit(1e-9)) / (1 - rate + 1e-9)
-    )
-    telling = [r["term"] for r in seen.where(gain >= MIN_GAIN).orderBy(F.desc(gain), "term").limit(vocabulary).select("term").collect()]
-    known = np.sort(np.array(telling, dtype=np.int64))
-    used = rows.select("y", F.array_intersect("terms", F.lit(telling).cast("array<long>")).alias("terms")).collect()
-    places = [np.searchsorted(known, np.array(r["terms"], dtype=np.int64)) for r in used]
-    return _descend(known, places, np.array([r["y"] for r in used], dtype=float), rate, factors)
+    held = table.column("terms").combine_chunks()
+    sample = _Sample(held.flatten().to_numpy(), held.value_lengths().to_numpy(), toxic)
+    known = sample.telling()
+    model = sample.model(known, factors)
+    chances = _chances(model, sample.row, np.searchsorted(known, sample.term), np.isin(sample.term, known), len(toxic))
+    pairs = sample.telling_pairs((toxic == 1) & (chances < TOXIC))
+    return sample.model(np.union1d(known, pairs), factors) if len(pairs) else model
 
 
 def fit_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
@@ -96,26 +153,36 @@ def fit_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) ->
     return fit(texts, "text", "toxic", max_rows)
 
 
-def _descend(known: np.ndarray, places: list[np.ndarray], y: np.ndarray, rate: float, k: int) -> Model:
+def _sum_by(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    return np.stack([np.bincount(index, v, n) for v in values.T], axis=1)
+
+
+def _logits(bias: float, theta: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of n texts from the weight and factors of each of their terms, and the sums behind them."""
+    sums = _sum_by(row, theta, n)
+    pairs = 0.5 * ((sums[:, 1:] ** 2).sum(1) - np.bincount(row, (theta[:, 1:] ** 2).sum(1), n))
+    return np.clip(bias + sums[:, 0] + pairs, -50, 50), sums
+
+
+def _chances(model: Model, row: np.ndarray, place: np.ndarray, used: np.ndarray, n: int) -> np.ndarray:
+    theta = np.column_stack([model.weight, model.factors])[place[used]]
+    return 1 / (1 + np.exp(-_logits(model.bias, theta, row[used], n)[0]))
+
+
+def _descend(known: np.ndarray, row: np.ndarray, term: np.ndarray, y: np.ndarray, k: int) -> Model:
     """Full-batch Adam on the logistic loss with a little weight decay."""
-    row = np.repeat(np.arange(len(y)), [len(p) for p in places])
-    term = np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int64)
+    rate = y.mean()
     theta = np.random.default_rng(0).normal(0, 0.05, (len(known) + 1, k + 1))
     theta[:, 0] = 0
     theta[-1, 0] = np.log(rate / (1 - rate + 1e-9))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-
-    def by(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(index, v, n) for v in values.T], axis=1)
-
     for step in range(1, 301):
-        w, v = theta[term, 0], theta[term, 1:]
-        sums = by(row, np.column_stack([w, v]), len(y))
-        pairs = 0.5 * ((sums[:, 1:] ** 2).sum(1) - np.bincount(row, (v**2).sum(1), len(y)))
-        error = (1 / (1 + np.exp(-np.clip(theta[-1, 0] + sums[:, 0] + pairs, -50, 50))) - y) / len(y)
+        v = theta[term, 1:]
+        logits, sums = _logits(theta[-1, 0], theta[term], row, len(y))
+        error = (1 / (1 + np.exp(-logits)) - y) / len(y)
         e = error[row][:, None]
         gradient = 1e-5 * theta
-        gradient[:-1] += by(term, np.column_stack([e, e * (sums[row, 1:] - v)]), len(known))
+        gradient[:-1] += _sum_by(term, np.column_stack([e, e * (sums[row, 1:] - v)]), len(known))
         gradient[-1, 0] = error.sum()
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient**2 - second)

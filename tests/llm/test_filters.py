@@ -178,3 +178,19 @@ def test_toxicity_learns_from_labels(spark):
     assert all((r["p"] >= toxicity.TOXIC) == bool(r["toxic"]) for r in scored)
     empty = toxicity.fit(labelled.limit(0), "text", "toxic")
     assert new.select(toxicity.score(F.col("text"), empty)).first()[0] == pytest.approx(0)
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_toxicity_learns_pairs_of_words_that_are_neutral_alone(spark, others):
+    rng = random.Random(14)
+
+    def text(*words: str) -> str:
+        return " ".join([*_texts(rng, 1)[0].split()[:20], *words])
+
+    # Made up: "them" and "send" are toxic only together; ``others`` texts are toxic by a word of their own.
+    rows = [(text("them", "send"), 1) for _ in range(40)] + [(text("grumbly"), 1) for _ in range(others)]
+    rows += [(text(rng.choice(["them", "send"])), 0) for _ in range(2000)] + [(text(), 0) for _ in range(1000)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    new = [(text("send", "them"), 1) for _ in range(50)] + [(text(w), 0) for w in ("them", "send", "fog") for _ in range(50)]
+    scored = spark.createDataFrame(new, "text string, toxic int").select("toxic", toxicity.score(F.col("text"), model).alias("p"))
+    assert all((r["p"] >= toxicity.TOXIC) == bool(r["toxic"]) for r in scored.collect())
