@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 REPLICATE_CHUNK = 100_000
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def signed_counts(
     parts: Sequence[tuple[DataFrame, Column | int]],
     cols: Sequence[str],
