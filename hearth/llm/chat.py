@@ -23,7 +23,7 @@ column count once; an empty log gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|nl|>"
@@ -31,6 +31,16 @@ START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|nl|>"
 RUN = 512
 
 
+def number_turns(rows: DataFrame) -> DataFrame:
+    """The rows with a ``turn`` of their own each: by turn (null first), then role and text, repeats one by one.
+
+    Rows are numbered within runs of turns, so no task orders a whole conversation of any length.
+    """
+    run = F.coalesce(F.floor(F.col("turn") / RUN), F.lit(-(1 << 30)))
+    place = F.row_number().over(Window.partitionBy("conv_id", run).orderBy("turn", "role", "text")) - 1
+    return rows.withColumn("turn", run * (1 << 32) + place)
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 

@@ -15,7 +15,8 @@ benchmark makes it less selective, never wrong.
 
 Edge cases: null texts and texts without words hold nothing and are held by
 nothing; repeated items and windows count once per item id; rows that share an
-id but not the text are judged each on its own; a null item id counts as "".
+id but not the text are judged each on its own, and rows that share both give one
+result row; a null item id counts as "".
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def _occurrences(docs: DataFrame, doc_id: str, text: str, lines: DataFrame, *col
     The columns are computed once a document and may refer to ``_hashes``, its lines' hashes.
     """
     part = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(SPREAD)).cast("int").alias("part")
-    hashed = docs.withColumn("_hashes", line_hashes(F.col(text))).select(*columns, part, "_hashes")
+    hashed = docs.withColumn("_hashes", line_hashes(F.col(text))).select(*columns, part, F.col("_hashes"))
     found = hashed.withColumn("line", F.explode("_hashes")).drop("_hashes")
     parts = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     return found.join(parts, ["line", "part"], "left_semi").drop("part")
@@ -69,7 +69,8 @@ def boilerplate_lines(
     )
     sure = F.col("least") > min_sites * (1 + MARGIN)
     key = F.xxhash64(F.array_sort(F.array_distinct("_hashes"))).alias("key")
-    near = _occurrences(docs, doc_id, text, spread.where(~sure), F.col(site).alias("site"), key)
+    texts = docs.select(*dict.fromkeys((doc_id, text, site)))
+    near = _occurrences(texts, doc_id, text, spread.where(~sure), F.col(site).alias("site"), key)
     counted = near.groupBy("line").agg(F.countDistinct("site").alias("sites"), F.countDistinct("key").alias("texts"))
     counted = counted.where(F.least("sites", "texts") >= min_sites)
     return spread.where(sure).select("line").unionByName(counted.select("line"))
@@ -82,17 +83,23 @@ def remove_lines(
     text: str = "text",
     removed: str | None = None,
 ) -> DataFrame:
-    """Documents without the given lines; ``removed`` names a column for the number of lines taken out."""
+    """Documents without the given lines.
+
+    ``removed`` names a column for the number of lines taken out; it takes the place of one of that name.
+    """
     found = (
-        _occurrences(docs, doc_id, text, boilerplate, F.col(doc_id).alias("_id"))
-        .groupBy("_id")
-        .agg(F.collect_set("line").alias("_lines"))
+        _occurrences(docs.select(*dict.fromkeys((doc_id, text))), doc_id, text, boilerplate, F.col(doc_id).alias("found_id"))
+        .groupBy("found_id")
+        .agg(F.collect_set("line").alias("lines"))
     )
-    parts = F.split(F.col(text), "\n")
-    stays = F.filter(parts, lambda x: ~F.array_contains("_lines", line_hash(x)))
-    joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
-    hit = F.col("_lines").isNotNull()
+    # A document travels as one column, so its columns can have any names.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    own = {c: F.col(f"doc.`{c}`") for c in docs.columns}
+    parts = F.split(own[text], "\n")
+    stays = F.filter(parts, lambda x: ~F.array_contains("lines", line_hash(x)))
+    joined = packed.join(found, own[doc_id].eqNullSafe(F.col("found_id")), "left")
+    hit = F.col("lines").isNotNull()
     n = F.when(hit, F.size(parts) - F.size(stays)).otherwise(0)
-    cleaned = F.when(hit, F.array_join(stays, "\n")).otherwise(F.col(text))
-    kept = [cleaned.alias(c) if c == text else docs[c] for c in docs.columns]
+    cleaned = F.when(hit, F.array_join(stays, "\n")).otherwise(own[text])
+    kept = [(cleaned if c == text else own[c]).alias(c) for c in docs.columns if c != removed]
     return joined.select(*kept, *([n.alias(removed)] if removed else []))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +74,24 @@ def map_frame(spark: SparkSession, slot_map: list[int], version: int = 1) -> Dat
     return slots.select(F.lit(version).alias("version"), "vslot", shard.alias("shard"))
 
 
-def save_map(spark: SparkSession, path: str, slot_map: list[int], version: int = 1) -> DataFrame:
-    """Append a version to the table of maps at ``path``, and return the table with all versions."""
+def _versions(spark: SparkSession, path: str) -> set[int]:
+    try:
+        return {r[0] for r in spark.read.parquet(path).select("version").distinct().collect()}
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def save_map(spark: SparkSession, path: str, slot_map: list[int], version: int | None = None) -> DataFrame:
+    """Append a version to the table of maps at ``path``, and return the table with all versions.
+
+    It gets the next number unless ``version`` gives one, which must be new.
+    """
+    known = _versions(spark, path)
+    if version in known:
+        raise ValueError(f"version {version} of the slot map exists")
+    version = max(known, default=0) + 1 if version is None else version
     map_frame(spark, slot_map, version).coalesce(1).write.mode("append").parquet(path)  # one row per virtual slot
     return spark.read.parquet(path)
 
@@ -93,7 +110,9 @@ def place(records: DataFrame, slot_map: DataFrame, order: str, version: int | No
     counts = records.groupBy("vslot").count().join(slot_map, "vslot")
     before = Window.partitionBy("shard").orderBy("vslot").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("vslot", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("vslot").orderBy(order)) - 1
+    # Only rows that are equal in every column tie, so a task that runs again numbers alike.
+    total_order = [order, *[c for c in records.columns if c not in (order, "vslot")]]
+    within = F.row_number().over(Window.partitionBy("vslot").orderBy(*total_order)) - 1
     return (
         records.withColumn("within", within)
         .join(F.broadcast(starts), "vslot")  # one row per virtual slot

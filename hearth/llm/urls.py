@@ -63,10 +63,13 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     return spans.select("list", "pattern", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def judge_captures(captures: DataFrame, intervals: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
-    """Captures with ``matches``: the (list, pattern) entries active at fetch time, sorted; empty if none.
+def judge_captures(
+    captures: DataFrame, intervals: DataFrame, url: str = "url", fetched_at: str = "fetched_at", matches: str = "matches"
+) -> DataFrame:
+    """Captures with the (list, pattern) entries active at fetch time, sorted; empty if none.
 
-    Each distinct URL and time is judged once.
+    ``matches`` names their column, which takes the place of one of that name.  Each
+    distinct URL and time is judged once.
     """
     asked = captures.select(F.col(url).alias("_url"), F.col(fetched_at).alias("_at")).distinct()
     longest = intervals.agg(F.coalesce(F.max(F.size(F.split("pattern", "/")) - 1), F.lit(0)).alias("_longest"))
@@ -78,8 +81,11 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, url: str = "url",
         .groupBy("_url", "_at")
         .agg(F.array_sort(F.collect_set(F.struct("list", "pattern"))).alias("_matches"))
     )
-    same = (captures[url] == F.col("_url")) & (captures[fetched_at] == F.col("_at"))
+    # A capture travels as one column, so its columns can have any names.
+    packed = captures.select(F.struct(*[F.col(f"`{c}`") for c in captures.columns]).alias("capture"))
+    own = {c: F.col(f"capture.`{c}`").alias(c) for c in captures.columns}
+    same = (F.col(f"capture.`{url}`") == F.col("_url")) & (F.col(f"capture.`{fetched_at}`") == F.col("_at"))
     none = F.array().cast("array<struct<list:string,pattern:string>>")
-    return captures.join(found, same, "left").select(
-        *[captures[c] for c in captures.columns], F.coalesce("_matches", none).alias("matches")
+    return packed.join(found, same, "left").select(
+        *[column for c, column in own.items() if c != matches], F.coalesce("_matches", none).alias(matches)
     )

@@ -194,3 +194,30 @@ def test_toxicity_learns_pairs_of_words_that_are_neutral_alone(spark, others):
     new = [(text("send", "them"), 1) for _ in range(50)] + [(text(w), 0) for w in ("them", "send", "fog") for _ in range(50)]
     scored = spark.createDataFrame(new, "text string, toxic int").select("toxic", toxicity.score(F.col("text"), model).alias("p"))
     assert all((r["p"] >= toxicity.TOXIC) == bool(r["toxic"]) for r in scored.collect())
+
+
+def test_helper_columns_do_not_meet_those_of_the_input(spark):
+    names = "_id", "_lines", "lines", "doc", "found_id", "_hashes", "part"
+    rng = random.Random(15)
+    rows = [(i, f"{t}\nCookie notice", f"site{i}", *names) for i, t in enumerate(_texts(rng, 12))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    out = lines.remove_lines(docs, lines.boilerplate_lines(docs)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in out] == [(i, t.removesuffix("\nCookie notice"), *rest) for i, t, *rest in rows]
+    names = "_url", "_at", "_matches", "matches", "capture", "pattern"
+    captures = spark.createDataFrame([("http://a.org", "2025-01-02", *names)], ["url", "fetched_at", *names])
+    changes = spark.createDataFrame([("ads", "a.org", "2025-01-01", "add")], "list string, pattern string, changed_at string, action string")
+    judged = urls.judge_captures(captures, urls.validity_intervals(changes), matches="hits").first()
+    assert tuple(judged)[2:8] == names and [tuple(m) for m in judged["hits"]] == [("ads", "a.org")]
+    assert urls.judge_captures(captures, urls.validity_intervals(changes)).columns.count("matches") == 1
+
+
+def test_each_saved_map_is_a_new_version(spark, tmp_path):
+    slot_map = [0] * shards.SLOTS
+    shards.save_map(spark, str(tmp_path / "maps"), slot_map)
+    maps = shards.save_map(spark, str(tmp_path / "maps"), slot_map)
+    assert sorted(r[0] for r in maps.select("version").distinct().collect()) == [1, 2]
+    with pytest.raises(ValueError, match="version 2"):
+        shards.save_map(spark, str(tmp_path / "maps"), slot_map, version=2)
+    records = spark.createDataFrame([(None, i) for i in range(50)], "id long, n long").withColumn("vslot", shards.slot_of(F.col("id")))
+    positions = [{r["n"]: r["position"] for r in shards.place(records.repartition(k), maps, "id").collect()} for k in (1, 7)]
+    assert positions[0] == positions[1] and len(positions[0]) == 50
