@@ -9,15 +9,18 @@ every distinct value into one task per group.  Instead:
    bounded by ``n / accuracy``);
 2. a second pass counts values below the window and aggregates the few
    distinct values inside it;
-3. a window over those values (a small fraction of the data per group) finds
-   the exact middle one or two values.
+3. while a group has more distinct values there than one task should order, they are
+   cut into ``CUTS`` ranges and only the range that holds the middle is kept;
+4. a window over the few values left finds the exact middle one or two.
+
+So no task orders a share of the table, however large it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import to_number
@@ -26,6 +29,9 @@ ACCURACY = 20_000
 # Half-width of the rank window around the middle, as a fraction of n; four
 # times the approximation's worst-case rank error.
 WINDOW_HALF_WIDTH = 4.0 / ACCURACY
+# Distinct values of a group that are ordered in one task, and ranges that more are cut into.
+MOST_VALUES = 20_000
+CUTS = 1_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,7 +69,9 @@ def exact_medians(
     Returns (groups..., column_name, n_values, median).  Missing values (null
     and NaN, unparseable text) are ignored; groups are null-safe.
     """
-    if not group_cols:
+    # The window holds at most this many values of a group, besides copies of its ends.
+    crowded = 3 * WINDOW_HALF_WIDTH * df.count() > MOST_VALUES
+    if not group_cols and not crowded:
         return _global_medians(df, value_cols)
     keys = [*group_cols, "column_name"]
     long = numeric_long(df, value_cols, group_cols)
@@ -90,20 +98,17 @@ def exact_medians(
     ).agg(F.count(F.lit(1)).alias("_w"))
     below = inside.where(F.col("_v").isNull()).select(*keys, F.col("_w").alias("_below"))
     values = inside.where(F.col("_v").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        join_null_safe(join_null_safe(values, below, keys, "left"), bounds.select(*keys, "_k1", "_k2"), keys)
-        .withColumn("_below", F.coalesce("_below", F.lit(0)))
-        .withColumn("_end", F.col("_below") + F.sum("_w").over(w))
-        .withColumn("_start", F.col("_end") - F.col("_w"))
-    )
-
-    def hit(k):
-        return (F.col("_start") < F.col(k)) & (F.col(k) <= F.col("_end"))
+    # The middle's ranks among the values inside the window.
+    ranks = join_null_safe(bounds.select(*keys, "_k1", "_k2"), below, keys, "left")
+    skipped = F.coalesce("_below", F.lit(0))
+    ranks = ranks.select(*keys, (F.col("_k1") - skipped).alias("_k1"), (F.col("_k2") - skipped).alias("_k2"))
+    if crowded:
+        values, ranks = _narrowed(values, ranks, keys)
+    ranked = _running(join_null_safe(values, ranks, keys), keys, "_v")
 
     middle = ranked.groupBy(*keys).agg(
-        F.max(F.when(hit("_k1"), F.col("_v"))).alias("_v1"),
-        F.max(F.when(hit("_k2"), F.col("_v"))).alias("_v2"),
+        F.max(F.when(_holds("_k1"), F.col("_v"))).alias("_v1"),
+        F.max(F.when(_holds("_k2"), F.col("_v"))).alias("_v2"),
     )
     out = join_null_safe(bounds, middle, keys, "left").select(
         *keys,
@@ -113,6 +118,35 @@ def exact_medians(
     return out
 
 
+def _running(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Rows with ``_start`` and ``_end``: the sums of ``_w`` before and up to each, per group."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_end", F.sum("_w").over(w)).withColumn("_start", F.col("_end") - F.col("_w"))
+
+
+def _holds(rank: str) -> Column:
+    return (F.col("_start") < F.col(rank)) & (F.col(rank) <= F.col("_end"))
+
+
+def _narrowed(values: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Fewer values (_v, _w times) around the ranks _k1 and _k2 of each group, and the ranks among these."""
+    values, ranks = values.checkpoint(), ranks.checkpoint()
+    while (values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > MOST_VALUES:
+        steps = F.array(*[F.lit(i / CUTS) for i in range(1, CUTS)])
+        cuts = values.groupBy(*keys).agg(F.percentile_approx("_v", steps, 10 * CUTS).alias("_cuts"))
+        part = F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_part")
+        cut_up = join_null_safe(values, cuts, keys).select(*keys, "_v", "_w", part)
+        sums = cut_up.groupBy(*keys, "_part").agg(F.sum("_w").alias("_w"))
+        middle = _running(join_null_safe(sums, ranks, keys), keys, "_part").where(_holds("_k1") | _holds("_k2"))
+        middle = middle.drop("_w").checkpoint()  # one or two rows for each group
+        values = join_null_safe(cut_up, middle.select(*keys, "_part"), [*keys, "_part"]).select(*keys, "_v", "_w").checkpoint()
+        skipped = F.min("_start")
+        ranks = middle.groupBy(*keys).agg(
+            (F.first("_k1") - skipped).alias("_k1"), (F.first("_k2") - skipped).alias("_k2")
+        ).checkpoint()
+    return values, ranks
+
+
 def _global_medians(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     """Medians without groups: the per-column bounds (one row per column) become
     literal maps, so no step joins; the final window runs per column over the

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+from hearth.operators import stats
 from hearth.operators.stats import exact_medians, means
 
 
@@ -57,6 +59,19 @@ def test_many_distinct_values_match_statistics_median(spark):
     assert got[((), "v")] == (len(values), statistics.median(values))
 
 
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_crowded_middles_are_narrowed_down(spark, monkeypatch, groups):
+    monkeypatch.setattr(stats, "WINDOW_HALF_WIDTH", 0.4)
+    monkeypatch.setattr(stats, "MOST_VALUES", 30)
+    monkeypatch.setattr(stats, "CUTS", 8)
+    rng = random.Random(12)
+    data = [(g, rng.choice([rng.gauss(0, 100), 7.0])) for g in ("a", "a", "a", None) for _ in range(2_001)] + [("few", 1.0), ("few", 4.0)]
+    got = medians(spark.createDataFrame(data, "g string, v double").repartition(5), ["v"], groups)
+    for group in {g for g, _ in data} if groups else {None}:
+        values = [v for g, v in data if not groups or g == group]
+        assert got[((group,) if groups else (), "v")] == (len(values), statistics.median(values))
+
+
 def test_mean_ignores_missing(spark):
     df = spark.createDataFrame([("1",), ("3",), ("NA",), (None,)], "t string")
     row = means(df, ["t"]).where(F.col("column_name") == "t").first()
