@@ -92,12 +92,12 @@ def _windows(items: DataFrame, item_id: str, text: str, window: int) -> DataFram
     return cut_up.groupBy("words", "shingles").agg(F.collect_set("item").alias("items"))
 
 
-def _bitmap(shingles: DataFrame) -> np.ndarray:
-    """The values that the top bits of the hashes (column ``shingle``) take, as 2^22 bits."""
-    top = F.shiftrightunsigned("shingle", 64 - BITMAP_LOG2)
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """The values that the top bits of the hashes (the only column) take, as 2^22 bits."""
+    top = F.shiftrightunsigned(hashes.columns[0], 64 - BITMAP_LOG2)
     octet, bit = F.shiftright(top, 3), F.pow(F.lit(2), top.bitwiseAND(7)).cast("int")
     out = np.zeros(1 << (BITMAP_LOG2 - 3), np.uint8)
-    for r in shingles.groupBy(octet.alias("octet")).agg(F.bit_or(bit).alias("bits")).collect():
+    for r in hashes.groupBy(octet.alias("octet")).agg(F.bit_or(bit).alias("bits")).collect():
         out[r["octet"]] = r["bits"]
     return out
 
@@ -118,7 +118,7 @@ def window_index(docs_text: DataFrame, items: DataFrame, item_id: str, text: str
     """Windows keyed by their rarest shingle: shingle, offset (of the shingle), words, items."""
     windows = _windows(items, item_id, text, window).checkpoint()
     places = windows.select("words", "items", F.posexplode("shingles").alias("offset", "shingle"))
-    known = _frequencies(docs_text, _bitmap(places))
+    known = _frequencies(docs_text, bitmap_of(places.select("shingle")))
     ranked = places.join(known, "shingle", "left")
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rarest")
     return ranked.groupBy("words", "items").agg(rarest).select("rarest.shingle", "rarest.offset", "words", "items")
@@ -135,7 +135,7 @@ def find_windows(
     """Per document: doc_id, n_words, n_hit, items (sorted ids of items with an occurring window)."""
     texts = docs.select(F.col(text).cast("binary").alias("text"))
     index = window_index(texts, items, item_id, text, window).checkpoint()
-    bitmap = _bitmap(index)
+    bitmap = bitmap_of(index.select("shingle"))
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,3 +83,79 @@ def test_scores_beat_unigrams_on_unseen_texts_and_count_exactly(spark):
         assert r["held_out"] == (r["doc_id"] >= 150) and r["score"] <= 0
     unseen = [r for r in out if 150 <= r["doc_id"] < 200]
     assert sum(r["score"] for r in unseen) > 0.9 * sum(r["base_score"] for r in unseen)
+
+
+def _direct_scores(rows, learns, frequent, divergence):
+    """The model's log10 probability of each text, with contexts as plain strings and counts in dictionaries."""
+    texts = {i: [" " + w for w in (t or "").lower().split()] + [" \n"] for i, t in rows}
+    seen, after = Counter(), {}
+    for i in filter(learns, texts):
+        for before, word in zip([" \n", *texts[i]], texts[i]):
+            seen[word] += 1
+            for k in range(len(before)):
+                if k == 0 or len(before) - k <= 3:
+                    after.setdefault(before[k:], Counter())[(word + " ")[1:3]] += 1
+            after.setdefault("", Counter())[(word + " ")[1:3]] += 1
+    n, v, once, twice = sum(seen.values()), len(seen), *(list(seen.values()).count(k) for k in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    unknown = (discount * v + 1) / (n + 1)
+    classes = list(after[""]) + [None]  # one class more, for beginnings that are too rare
+    smooth = {"": {b: (after[""][b] + 1) / (n + len(classes)) for b in classes}}
+    kept = {""}
+    for context in sorted((c for c in after if 0 < len(c) <= 3), key=len):
+        below, met = smooth[context[1:]], after[context]
+        smooth[context] = {b: (met[b] + len(met) * below[b]) / (sum(met.values()) + len(met)) for b in classes}
+        if sum(p * math.log(p / below[b]) for b, p in smooth[context].items()) >= divergence:
+            kept.add(context)
+
+    def longest(before):
+        return next(before[k:] for k in range(max(len(before) - 3, 0), len(before) + 1) if before[k:] in kept)
+
+    def chances(before):
+        short, met = smooth[longest(before)], after.get(before, Counter())
+        if not met or seen[before] < frequent:
+            return short
+        whole = {b: (met[b] + len(met) * short[b]) / (sum(met.values()) + len(met)) for b in classes}
+        return whole if sum(p * math.log(p / short[b]) for b, p in whole.items()) >= divergence else short
+
+    in_class = Counter()
+    for word, times in seen.items():
+        in_class[(word + " ")[1:3]] += times - discount
+    return {
+        i: sum(
+            math.log10((1 - unknown) * chances(before)[(w + " ")[1:3]] * (seen[w] - discount) / in_class[(w + " ")[1:3]] if seen[w] else unknown)
+            for before, w in zip([" \n", *words], words)
+        )
+        for i, words in texts.items()
+    }
+
+
+def _two_languages(n):
+    # Made up: words that follow from the word before.
+    rng = np.random.default_rng(3)
+    words = [a + b + c for a in "bdk" for b in "aeiou" for c in ("", "n", "st")]
+    rows = []
+    for i in range(n):
+        at = [int(rng.integers(45))]
+        while len(at) < 50:
+            at.append(int((at[-1] * 7 + rng.integers(4)) % 45))
+        rows.append((i, " ".join(words[k] for k in at)))
+    return rows
+
+
+def test_scores_equal_a_direct_suffix_tree(spark):
+    rows = [*_two_languages(60), (900, None), (901, "Xx ban xx"), (902, "a ba")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    out = suffix_tree.score_texts(docs, "doc_id", "text", F.col("doc_id") < 40, frequent=20, mass=1e-6).collect()
+    want = _direct_scores(rows, lambda i: i < 40, 20, 0.01)
+    assert {r["doc_id"]: pytest.approx(r["score"], rel=1e-4) for r in out} == want
+
+
+def test_more_text_makes_more_contexts_and_better_scores(spark):
+    rows = _two_languages(400)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    costs = []
+    for n in (40, 300):
+        out = suffix_tree.score_texts(docs, "doc_id", "text", F.col("doc_id") < n, frequent=100).where("doc_id >= 300")
+        costs.append(out.agg(F.sum("score") / F.sum("n_tokens")).first()[0])
+    assert costs[1] > costs[0] + 0.1
