@@ -60,8 +60,8 @@ class _Sample:
     """Labelled texts as terms: text ``row[i]`` holds term ``term[i]``, a place in ``terms``."""
 
     def __init__(self, hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray):
-        self.terms, self.term = np.unique(hashes, return_inverse=True)
-        self.row = np.repeat(np.arange(len(sizes)), sizes)
+        self.term, self.terms = pd.factorize(hashes)
+        self.row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.toxic = toxic
 
     def telling(self) -> np.ndarray:
@@ -138,6 +138,7 @@ def fit(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_ROWS, fa
         return Model(np.empty(0, np.int64), -50.0, np.empty(0), np.empty((0, factors)))
     held = table.column("terms").combine_chunks()
     sample = _Sample(held.flatten().to_numpy(), held.value_lengths().to_numpy(), toxic)
+    del table, held
     known = sample.telling()
     model = sample.model(known, factors)
     chances = _chances(model, sample.row, np.searchsorted(known, sample.term), np.isin(sample.term, known), len(toxic))
