@@ -1,11 +1,16 @@
 """Approximate nearest neighbours with robust-pruned graphs.
 
-Distinct vectors are dealt into shards of about ``shard_rows``.  Each shard
-builds a directed graph: a greedy search from the middle of the shard proposes
-neighbours for every vector, and robust pruning drops those that lie closer to a
-neighbour already kept than to the vector itself (by the factor ``ALPHA``), so
-edges point in diverse directions.  A query walks the graph of every shard with
-a beam of the best candidates; the shards' finds are merged.
+Distinct vectors are dealt into shards.  Each shard builds a directed graph
+once: a greedy search from the middle of the shard proposes neighbours for every
+vector, and robust pruning drops those that lie closer to a neighbour already
+kept than to the vector itself (by the factor ``ALPHA``), so edges point in
+diverse directions.  A query walks the graph of every shard with a beam of the
+best candidates; the shards' finds are merged.
+
+Graphs are written to the checkpoint folder.  Blocks of queries are read against
+them, so a shard's queries spread over tasks and are never copied per shard.  A
+walk takes hardly longer in a larger graph, so shards grow with the square root
+of the table, up to the size that a task can hold.
 
 Equal vectors are one node of the graph and are listed by id afterwards, so any
 number of copies neither crowds the graph nor hides other neighbours.  Distances
@@ -19,14 +24,21 @@ id is one vector if its copies are equal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.session import bound_text_batches
+
 DEGREE = 32
 ALPHA = 1.2
 BATCH = 512
+SMALLEST_SHARD = 8192
+QUERY_BLOCK = 1024
 
 
 def _distances(x: np.ndarray, ids: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -127,6 +139,40 @@ def _link_back(x: np.ndarray, graph: np.ndarray, at: np.ndarray, degree: int) ->
             graph[nodes[some]] = robust_prune(x, nodes[some], both, degree)
 
 
+def _graphs(nodes: DataFrame, shard_rows: int, beam: int) -> DataFrame:
+    """One row per shard: its vectors, their ids, and the graph over them with its start."""
+    n = nodes.count()
+    shards = 1 + n // min(shard_rows, max(SMALLEST_SHARD, 10 * isqrt(n)))
+    dealt = nodes.select(F.size("v").alias("d"), F.pmod(F.xxhash64("v"), F.lit(shards)).alias("shard"), "v", "ids")
+
+    def build(held: pa.Table) -> pa.Table:
+        x = _matrix(held.column("v").combine_chunks())
+        graph, start = build_graph(x.astype(np.float32), beam)
+        ids = pa.array([held.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))
+        return pa.table({"x": [x.tobytes()], "ids": ids, "graph": [graph.astype(np.int32).tobytes()], "start": [start]})
+
+    schema = "x binary, ids array<array<long>>, graph binary, start long"
+    return dealt.groupBy("d", "shard").applyInArrow(build, schema).checkpoint()
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return np.array(vectors.flatten()).reshape(len(vectors), -1)
+
+
+def _search_shard(
+    x: np.ndarray, ids: pa.ListArray, graph: np.ndarray, start: int, q: np.ndarray, query_ids: list[int], k: int, beam: int
+) -> Iterator[tuple[int, int, float]]:
+    """Query id, vector id and distance of each query's k nearest in one shard."""
+    single = x.astype(np.float32)
+    for at in range(0, len(q), BATCH):
+        found, _ = beam_search(single, graph, start, q[at : at + BATCH].astype(np.float32), beam)
+        for i, near in enumerate(found[:, : 2 * k + 1], at):
+            near = near[near >= 0]
+            score = np.sqrt(((x[near] - q[i]) ** 2).sum(1)).tolist()
+            ranked = sorted((s, j) for s, n in zip(score, near.tolist()) for j in ids[n].as_py() if j != query_ids[i])
+            yield from ((query_ids[i], j, s) for s, j in ranked[:k])
+
+
 def nearest(
     vectors: DataFrame,
     is_query: str,
@@ -134,45 +180,41 @@ def nearest(
     vector: str = "embedding",
     k: int = 10,
     beam: int = 128,
-    shard_rows: int = 8192,
+    shard_rows: int = 32_768,
 ) -> DataFrame:
     """For each row for which the SQL condition ``is_query`` holds, its k nearest other rows.
 
-    Columns: query_id, rank (from 1), vec_id, score (Euclidean distance).
+    ``shard_rows`` bounds the vectors of a shard.  Columns: query_id, rank (from
+    1), vec_id, score (Euclidean distance).
     """
+    bound_text_batches(vectors.sparkSession)
     v = F.transform(F.col(vector), lambda a: a.cast("double"))
     sound = F.forall(v, lambda a: a.isNotNull() & ~F.isnan(a) & (F.abs(a) < float("inf"))) & F.exists(v, lambda a: a != 0)
     rows = vectors.where(F.col(vec_id).isNotNull() & F.coalesce(sound, F.lit(False)))
-    queries = rows.where(is_query).select(F.col(vec_id).alias("id"), v.alias("v")).distinct()
     # A query needs at most k + 1 copies of a vector (one may be itself): those with the smallest ids.
     same = Window.partitionBy("v").orderBy("id")
     first = rows.select(F.col(vec_id).alias("id"), v.alias("v")).distinct().withColumn("copy", F.row_number().over(same))
     nodes = first.where(F.col("copy") <= k + 1).groupBy("v").agg(F.collect_list("id").alias("ids")).checkpoint()
-    shards = 1 + nodes.count() // shard_rows
-    shard = F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int")
-    dealt = nodes.select(F.size("v").alias("d"), shard.alias("shard"), "v", "ids")
-    asked = queries.select(F.size("v").alias("d"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "v", "id")
-
-    def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
-        empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        if not len(held) or not len(wanted):
-            return empty
-        exact, q = (np.array(t.column("v").combine_chunks().flatten()).reshape(len(t), -1) for t in (held, wanted))
-        x = exact.astype(np.float32)
-        graph, start = build_graph(x, min(beam, 64))
-        ids, query_ids = held.column("ids").to_pylist(), wanted.column("id").to_pylist()
-        out: list[tuple[int, int, float]] = []
-        for at in range(0, len(q), BATCH):
-            found, _ = beam_search(x, graph, start, q[at : at + BATCH].astype(np.float32), beam)
-            for i, near in enumerate(found[:, : 2 * k + 1], at):
-                near = near[near >= 0]
-                score = np.sqrt(((exact[near] - q[i]) ** 2).sum(1)).tolist()
-                ranked = sorted((s, j) for s, n in zip(score, near) for j in ids[n] if j != query_ids[i])
-                out += [(query_ids[i], j, s) for s, j in ranked[:k]]
-        return pa.table(dict(zip(empty.column_names, zip(*out)))).cast(empty.schema) if out else empty
-
-    found = dealt.groupBy("d", "shard").cogroup(asked.groupBy("d", "shard")).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
+    graphs = _graphs(nodes, shard_rows, min(beam, 64))
+
+    queries = rows.where(is_query).select(F.col(vec_id).alias("id"), v.alias("v")).distinct()
+    block = F.pmod(F.xxhash64("id"), F.lit(1 + queries.count() // QUERY_BLOCK))
+    asked = queries.groupBy(F.size("v"), block).agg(F.collect_list(F.struct("id", "v")).alias("asked")).select("asked")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for held, ids, links, start, wanted in zip(*batch.columns):
+                q = _matrix(wanted.values.field("v"))
+                x = np.frombuffer(held.as_buffer(), np.float64)
+                graph = np.frombuffer(links.as_buffer(), np.int32).reshape(-1, DEGREE)
+                if len(x) != len(graph) * q.shape[1]:  # vectors of another length
+                    continue
+                x, query_ids = x.reshape(len(graph), -1), wanted.values.field("id").to_pylist()
+                found = list(_search_shard(x, ids.values, graph, start.as_py(), q, query_ids, k, beam))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    # The hint keeps either side from being broadcast: each task reads some graphs and some blocks.
+    found = graphs.crossJoin(asked.hint("shuffle_replicate_nl")).mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

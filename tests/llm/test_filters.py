@@ -168,6 +168,15 @@ def test_search_finds_the_nearest_despite_copies_and_odd_vectors(spark):
     assert got[0] == list(range(100, 110))
 
 
+def test_search_keeps_vectors_of_different_lengths_apart(spark):
+    rows = [(i, [float(i + 1)] * (2 + i % 2)) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, "vec_id in (0, 7)", k=3, shard_rows=10).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 2), (0, 4), (0, 6), (7, 5), (7, 9), (7, 3)]
+    assert neighbours.nearest(vectors.limit(0), "true").count() == 0
+    assert neighbours.nearest(vectors, "false").count() == 0
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(13)
     rows = [(t + (" grumbly" + rng.choice(["", "er", "est"]) if i % 5 == 0 else ""), int(i % 5 == 0)) for i, t in enumerate(_texts(rng, 300))]
