@@ -29,6 +29,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ ALPHA = 1.2
 BATCH = 512
 SMALLEST_SHARD = 8192
 QUERY_BLOCK = 1024
+TASK_BLOCKS = 32
 
 
 def _distances(x: np.ndarray, ids: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -140,19 +142,28 @@ def _link_back(x: np.ndarray, graph: np.ndarray, at: np.ndarray, degree: int) ->
 
 
 def _graphs(nodes: DataFrame, shard_rows: int, beam: int) -> DataFrame:
-    """One row per shard: its vectors, their ids, and the graph over them with its start."""
+    """One row per shard and vector length: vectors, their ids, and the graph over them with its start."""
     n = nodes.count()
     shards = 1 + n // min(shard_rows, max(SMALLEST_SHARD, 10 * isqrt(n)))
-    dealt = nodes.select(F.size("v").alias("d"), F.pmod(F.xxhash64("v"), F.lit(shards)).alias("shard"), "v", "ids")
-
-    def build(held: pa.Table) -> pa.Table:
-        x = _matrix(held.column("v").combine_chunks())
-        graph, start = build_graph(x.astype(np.float32), beam)
-        ids = pa.array([held.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))
-        return pa.table({"x": [x.tobytes()], "ids": ids, "graph": [graph.astype(np.int32).tobytes()], "start": [start]})
+    shard = F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        lengths = pc.list_value_length(table.column("v"))
+        for d in pc.unique(lengths):
+            part = table.filter(pc.equal(lengths, d))
+            x = _matrix(part.column("v").combine_chunks())
+            graph, start = build_graph(x.astype(np.float32), beam)
+            ids = pa.array([part.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))
+            columns = {"x": [x.tobytes()], "ids": ids, "graph": [graph.astype(np.int32).tobytes()], "start": [start]}
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "x binary, ids array<array<long>>, graph binary, start long"
-    return dealt.groupBy("d", "shard").applyInArrow(build, schema).checkpoint()
+    dealt = nodes.select(shard.alias("shard"), "v", "ids").repartitionById(shards, "shard")  # a task for each shard
+    return dealt.select("v", "ids").mapInArrow(build, schema).checkpoint()
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -198,8 +209,10 @@ def nearest(
     graphs = _graphs(nodes, shard_rows, min(beam, 64))
 
     queries = rows.where(is_query).select(F.col(vec_id).alias("id"), v.alias("v")).distinct()
-    block = F.pmod(F.xxhash64("id"), F.lit(1 + queries.count() // QUERY_BLOCK))
+    blocks = 1 + queries.count() // QUERY_BLOCK
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     asked = queries.groupBy(F.size("v"), block).agg(F.collect_list(F.struct("id", "v")).alias("asked")).select("asked")
+    asked = asked.coalesce(1 + blocks // TASK_BLOCKS).checkpoint()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
