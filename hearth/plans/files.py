@@ -46,19 +46,21 @@ def land_extracts(
     Missing tokens in text become nulls (empty fields).  The kept lines are
     written once to ``work_dir`` (cutting the sampling lineage), then every
     batch is written from there as the folder
-    ``<landing_dir>/file_name=<base>_<stamp><ext>`` in one job.  Returns the
-    kept lines: extract_id, line_no, house_id, file_name.
+    ``<landing_dir>/extract=<time>_<id>/file_name=<base>_<stamp><ext>`` in one job:
+    several extracts may have one name, and their folders sort by download time.
+    Returns the kept lines: extract_id, line_no, house_id, file_name.
     """
     spark = extracts.sparkSession
     run_time = run_time or run_timestamp()
     cols = record_columns(extracts)
     kept = sample_exact(extracts, fraction, seed, group_cols=["extract_id"])
     kept = kept.withColumn("file_name", batch_file_name(F.col("extract_name"), run_time))
+    extract = F.concat_ws("_", F.unix_micros("downloaded_at"), "extract_id").alias("extract")
     kept = nulls_for_missing_tokens(kept, cols)
     kept.write.parquet(work_dir)
     kept = spark.read.parquet(work_dir)
     # New batch folders are added next to earlier ones; nothing is replaced.
-    write_csv(kept.select(*cols, "file_name"), landing_dir, partition_by=["file_name"], mode="append")
+    write_csv(kept.select(*cols, extract, "file_name"), landing_dir, partition_by=["extract", "file_name"], mode="append")
     return kept.select("extract_id", "line_no", "house_id", "file_name")
 
 

@@ -18,6 +18,7 @@ Catalog, schema, volume, table and key are job parameters.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -55,9 +56,13 @@ class PipelineConfig:
 
 
 def load_batches(spark: SparkSession, table: KeyedTable, landing_dir: str, schema: T.StructType) -> None:
-    """Merge every batch of a landing folder that the keyed table hasn't loaded yet, in name order."""
+    """Merge every batch of a landing folder that the keyed table hasn't loaded yet, in name order.
+
+    Batches of one name, from several extracts, are merged in the order of their downloads.
+    """
     for name, path in landed_batches(spark, landing_dir):
-        tag = f"batch:{name}"
+        extract = re.search(r"/extract=([^/]+)/[^/]+$", path)
+        tag = f"batch:{name}" + (f" of {extract[1]}" if extract else "")
         if not table.has_tag(tag):
             table.upsert(read_csv_by_header(spark, path, schema, source_col=None), tag=tag)
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from hearth.plans.pipeline import PipelineConfig, run_landing_to_training_sets
+from pyspark.sql import functions as F
+
+from hearth.plans.files import land_extracts
+from hearth.plans.pipeline import PipelineConfig, load_batches, run_landing_to_training_sets
 from hearth.session import run_dir
+from hearth.sources.keyed import KeyedTable
 
 
 def test_pipeline_runs_twice_with_exact_splits(spark, sf0001):
@@ -21,3 +25,21 @@ def test_pipeline_runs_twice_with_exact_splits(spark, sf0001):
     again = second.collect()
     assert sum(r["split"] == "test" for r in again) == math.ceil(0.2 * len(again))
     assert {r["house_id"] for r in rows if r["house_id"]} <= {r["house_id"] for r in again if r["house_id"]}
+
+
+def test_extracts_of_one_name_are_loaded_in_download_order(spark):
+    # Made-up lines: the later download has the smaller id and comes first.
+    lines = [(10, 2, 1, 7, 300), (10, 2, 2, 8, 400), (9, 1, 1, 7, 100), (11, 1, 1, 7, 200)]
+    extracts = spark.createDataFrame(lines, "extract_id long, day int, line_no int, house_id long, sale_price long").select(
+        "extract_id", F.lit("sales.csv").alias("extract_name"), F.expr("timestamp'2025-01-01' + make_dt_interval(day)").alias("downloaded_at"),
+        "line_no", "house_id", "sale_price",
+    )
+    root = run_dir(spark, "test_same_name")
+    kept = land_extracts(extracts, f"{root}/landing", f"{root}/kept", fraction=1.0)
+    assert kept.count() == 4 and kept.select("file_name").distinct().count() == 1
+    table = KeyedTable(spark, f"{root}/table")
+    schema = extracts.select("house_id", "sale_price").schema
+    load_batches(spark, table, f"{root}/landing", schema)
+    load_batches(spark, table, f"{root}/landing", schema)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(7, 300), (8, 400)]
+    assert table.version() == 2
