@@ -79,3 +79,18 @@ def test_restored_table_and_its_changes(spark, request, folder):
 
     tables = request.getfixturevalue(folder)
     assert_same(history.restore_version_changes(spark, tables), duck(tables), history.RESTORE_VERSION_CHANGES_SQL)
+
+
+def test_every_merge_is_one_version_however_often_the_table_is_written_anew(spark, monkeypatch):
+    # Made-up rows: key 1 changes with every merge.
+    monkeypatch.setattr("hearth.sources.keyed.COMPACT_EVERY", 2)
+    table = KeyedTable(spark, run_dir(spark, "test_numbering"))
+    for n in range(5):
+        version = table.upsert(spark.createDataFrame([(1, f"{n}"), (None, f"{n}")], SCHEMA), tag=f"{n}")
+        assert version == n
+    again = KeyedTable(spark, table.root)
+    nulls = [(None, f"{n}") for n in range(5)]
+    assert rows_of_spark(again.read()) == Counter([(1.0, "4"), *nulls])
+    assert rows_of_spark(again.read(2)) == Counter([(1.0, "2"), *nulls[:3]])
+    assert again.upsert(spark.createDataFrame([(1, "x")], SCHEMA), tag="4") is None
+    assert {r["_commit_version"] for r in again.changes().collect()} == set(range(5))
