@@ -69,3 +69,21 @@ def test_late_rows_are_dropped_by_the_watermark_of_earlier_batches(spark):
     day = F.datediff("recorded_at", F.lit("2024-01-01"))
     got = Counter(tuple(r) for r in read_revisions(spark, f"{root}/sink").select("house_id", day, "file_id").collect())
     assert got == Counter([(1, 100, 0), (2, 60, 0), (None, 100, 0), (3, 70, 1), (5, 200, 1), (6, None, 1), (3, 170, 2)])
+
+
+def test_state_has_no_more_parts_than_cores(spark):
+    from hearth.streaming.landing import dedup_revisions
+
+    root = run_dir(spark, "test_state_parts")
+    rows = spark.sql("SELECT 1L AS house_id, timestamp'2024-01-01' AS recorded_at, 1L AS file_id, 1L AS sale_price")
+    rows.write.parquet(f"{root}/landed/1")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        dedup_revisions(spark, f"{root}/landed", f"{root}/sink", f"{root}/checkpoint", rows.schema)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/checkpoint/state/0")
+    numbers = parts.select(F.regexp_extract("path", r"/state/0/(\d+)/", 1).alias("part")).where("part != ''").distinct()
+    assert 0 < numbers.count() <= spark.sparkContext.defaultParallelism
