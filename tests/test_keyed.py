@@ -94,3 +94,17 @@ def test_every_merge_is_one_version_however_often_the_table_is_written_anew(spar
     assert rows_of_spark(again.read(2)) == Counter([(1.0, "2"), *nulls[:3]])
     assert again.upsert(spark.createDataFrame([(1, "x")], SCHEMA), tag="4") is None
     assert {r["_commit_version"] for r in again.changes().collect()} == set(range(5))
+
+
+def test_known_versions_are_read_without_looking_up_their_columns(spark):
+    table = KeyedTable(spark, run_dir(spark, "test_columns"))
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+    table.upsert(spark.createDataFrame([(1, "c", 7)], SCHEMA + ", w int"))
+    assert table.columns() == ["house_id", "v", "w"]  # looks up the versions, too
+    spark.sparkContext.setJobGroup("test_columns", "plan a read")
+    try:
+        rows = table.read()
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("test_columns")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of_spark(rows) == Counter([(1.0, "c", 7.0), (2.0, "b", None)])
