@@ -88,46 +88,68 @@ def test_scores_beat_unigrams_on_unseen_texts_and_count_exactly(spark):
 def _direct_scores(rows, learns, frequent, divergence):
     """The model's log10 probability of each text, with contexts as plain strings and counts in dictionaries."""
     texts = {i: [" " + w for w in (t or "").lower().split()] + [" \n"] for i, t in rows}
-    seen, after = Counter(), {}
+    seen, after, follows = Counter(), {"": Counter()}, {}
     for i in filter(learns, texts):
-        for before, word in zip([" \n", *texts[i]], texts[i]):
+        words = [" \n", *texts[i]]
+        for at, word in enumerate(words[1:], 1):
             seen[word] += 1
-            for k in range(len(before)):
-                if k == 0 or len(before) - k <= 3:
-                    after.setdefault(before[k:], Counter())[(word + " ")[1:3]] += 1
-            after.setdefault("", Counter())[(word + " ")[1:3]] += 1
+            for k in range(max(len(words[at - 1]) - 3, 0), len(words[at - 1]) + 1):
+                after.setdefault(words[at - 1][k:], Counter())[(word + " ")[1:3]] += 1
+            for size in range(1, min(at, 3) + 1):
+                follows.setdefault(tuple(words[at - size : at]), Counter())[word] += 1
     n, v, once, twice = sum(seen.values()), len(seen), *(list(seen.values()).count(k) for k in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
     unknown = (discount * v + 1) / (n + 1)
     classes = list(after[""]) + [None]  # one class more, for beginnings that are too rare
     smooth = {"": {b: (after[""][b] + 1) / (n + len(classes)) for b in classes}}
-    kept = {""}
-    for context in sorted((c for c in after if 0 < len(c) <= 3), key=len):
+    short = {""}
+    for context in sorted((c for c in after if c), key=len):
         below, met = smooth[context[1:]], after[context]
         smooth[context] = {b: (met[b] + len(met) * below[b]) / (sum(met.values()) + len(met)) for b in classes}
         if sum(p * math.log(p / below[b]) for b, p in smooth[context].items()) >= divergence:
-            kept.add(context)
-
-    def longest(before):
-        return next(before[k:] for k in range(max(len(before) - 3, 0), len(before) + 1) if before[k:] in kept)
-
-    def chances(before):
-        short, met = smooth[longest(before)], after.get(before, Counter())
-        if not met or seen[before] < frequent:
-            return short
-        whole = {b: (met[b] + len(met) * short[b]) / (sum(met.values()) + len(met)) for b in classes}
-        return whole if sum(p * math.log(p / short[b]) for b, p in whole.items()) >= divergence else short
-
+            short.add(context)
     in_class = Counter()
     for word, times in seen.items():
         in_class[(word + " ")[1:3]] += times - discount
-    return {
-        i: sum(
-            math.log10((1 - unknown) * chances(before)[(w + " ")[1:3]] * (seen[w] - discount) / in_class[(w + " ")[1:3]] if seen[w] else unknown)
-            for before, w in zip([" \n", *words], words)
-        )
-        for i, words in texts.items()
-    }
+
+    def differs(context):
+        met, parent = follows[context], follows[context[1:]] if context[1:] else seen
+        total, rest, expected, gain = sum(met.values()), 0, 1, 0
+        for word, times in met.items():
+            if times == 1 or seen[word] < frequent:
+                rest += times / total
+                continue
+            share = parent[word] / sum(parent.values())
+            expected -= share
+            gain += times / total * math.log(times / total / share)
+        return gain + (rest * math.log(rest / expected) if rest else 0) >= divergence
+
+    kept = {c for c in follows if sum(follows[c].values()) >= frequent and differs(c)}
+
+    def chance(before, word):
+        for context in (before[k:] for k in range(len(before))):
+            if context in kept:
+                met = follows[context]
+                learned = {w: times for w, times in met.items() if times > 1 and seen[w] >= frequent}
+                others = sum(met.values()) - sum(learned.values())
+                return (learned.get(word, 0) + (others + 1) * chance_below(context, word)) / (sum(met.values()) + 1)
+        return root(before[-1], word)
+
+    def chance_below(context, word):
+        return chance(context[1:], word) if context[1:] else root(context[-1], word)
+
+    def root(before, word):
+        if not seen[word]:
+            return unknown
+        ends = (before[k:] for k in range(max(len(before) - 3, 0), len(before) + 1))
+        beginning = (word + " ")[1:3]
+        return (1 - unknown) * smooth[next(e for e in ends if e in short)][beginning] * (seen[word] - discount) / in_class[beginning]
+
+    scores = {}
+    for i, words in texts.items():
+        words = [" \n", *words]
+        scores[i] = sum(math.log10(chance(tuple(words[max(at - 3, 0) : at]), words[at])) for at in range(1, len(words)))
+    return scores, kept
 
 
 def _two_languages(n):
@@ -147,10 +169,36 @@ def test_scores_equal_a_direct_suffix_tree(spark):
     rows = [*_two_languages(60), (900, None), (901, "Xx ban xx"), (902, "a ba")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     out = suffix_tree.score_texts(docs, "doc_id", "text", F.col("doc_id") < 40, frequent=20, mass=1e-6).collect()
-    want = _direct_scores(rows, lambda i: i < 40, 20, 0.01)
+    want, kept = _direct_scores(rows, lambda i: i < 40, 20, 0.01)
+    assert {len(context) for context in kept} >= {1, 2}
     assert {r["doc_id"]: pytest.approx(r["score"], rel=1e-4) for r in out} == want
 
 
+def test_contexts_reach_back_over_several_words(spark):
+    # Made up: only the last two words together tell the next one.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(120):
+        at = list(rng.integers(0, 2, 2))
+        while len(at) < 80:
+            at.append(at[-1] ^ at[-2] if rng.random() < 0.95 else int(rng.integers(2)))
+        rows.append((i, " ".join(("same", "sane")[k] for k in at)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = suffix_tree.score_texts(docs, "doc_id", "text", F.col("doc_id") < 100, frequent=100).where("doc_id >= 100")
+    score, base = out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.6 * base
+
+
+def test_words_of_many_texts_equal_those_of_each():
+    texts = [(t or "").encode() for t in TEXTS] + [b"a", b"b", b"A b\x0bC\x1c \x00 x"]
+    read = suffix_tree.read_words([*texts, None])
+    words = [w for t in [*texts, None] for w in suffix_tree.words_of(t)]
+    assert len({*zip(read.hashes.tolist(), words)}) == len({*words}) == len({*read.hashes.tolist()})
+    assert read.first.tolist() == [int.from_bytes((w + b" ")[:2], "big") for w in words]
+    assert read.ending.tolist() == [int.from_bytes((b" " + w)[-3:], "big") for w in words]
+    assert np.flatnonzero(read.place == 0).tolist() == np.cumsum([0] + [len(suffix_tree.words_of(t)) for t in texts]).tolist()
+
+
 def test_more_text_makes_more_contexts_and_better_scores(spark):
     rows = _two_languages(400)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
